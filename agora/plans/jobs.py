@@ -8,9 +8,11 @@ schemas and runs one operator over them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from agora.operators import metrics
-from agora.sources.forum import load_forum
+from agora.operators import audits, finders, integrity, metrics, relations
+from agora.sources import schemas
+from agora.sources.forum import load_forum, read_changes
 
 
 def most_liked(spark: SparkSession, root: str) -> DataFrame:
@@ -59,3 +61,155 @@ def most_active_repliers(spark: SparkSession, root: str) -> DataFrame:
 
 def co_liked_questions(spark: SparkSession, root: str) -> DataFrame:
     return metrics.co_liked_questions(load_forum(spark, root))
+
+
+# Scans, lookups and filters.
+
+def scan_all_replies(spark: SparkSession, root: str) -> DataFrame:
+    return finders.scan_all(load_forum(spark, root).replies, schemas.REPLIES)
+
+
+def find_users_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """The users rows for every id named in the user change batch, in one semi-join."""
+    return finders.find_by_id(load_forum(spark, root).users, read_changes(spark, root, "users"))
+
+
+def where_equals_questions(spark: SparkSession, root: str) -> DataFrame:
+    return finders.where_equals(load_forum(spark, root).questions, {"user_id": 3, "body": None})
+
+
+def where_sql_users(spark: SparkSession, root: str) -> DataFrame:
+    return finders.where_sql(load_forum(spark, root).users, "lname ILIKE 'o''%' OR fname = ''")
+
+
+def find_by_first_match(spark: SparkSession, root: str) -> DataFrame:
+    """The lowest-id user carrying exactly the names of user 1."""
+    users = load_forum(spark, root).users
+    first = users.filter(F.col("id") == 1).select("fname", "lname").take(1)
+    if not first:
+        return users.limit(0)
+    return finders.find_by(users, {"fname": first[0]["fname"], "lname": first[0]["lname"]})
+
+
+def first_user_per_name(spark: SparkSession, root: str) -> DataFrame:
+    return finders.first_user_per_name(load_forum(spark, root))
+
+
+def authored_questions(spark: SparkSession, root: str) -> DataFrame:
+    return finders.authored_questions(load_forum(spark, root))
+
+
+def first_authored_question(spark: SparkSession, root: str) -> DataFrame:
+    return finders.first_authored_question(load_forum(spark, root))
+
+
+def authored_replies(spark: SparkSession, root: str) -> DataFrame:
+    return finders.authored_replies(load_forum(spark, root))
+
+
+def question_replies(spark: SparkSession, root: str) -> DataFrame:
+    return finders.question_replies(load_forum(spark, root))
+
+
+def shared_user_names(spark: SparkSession, root: str) -> DataFrame:
+    return finders.shared_user_names(load_forum(spark, root))
+
+
+# Relationships.
+
+def question_author(spark: SparkSession, root: str) -> DataFrame:
+    return relations.question_author(load_forum(spark, root))
+
+
+def reply_author(spark: SparkSession, root: str) -> DataFrame:
+    return relations.reply_author(load_forum(spark, root))
+
+
+def reply_question(spark: SparkSession, root: str) -> DataFrame:
+    return relations.reply_question(load_forum(spark, root))
+
+
+def parent_reply(spark: SparkSession, root: str) -> DataFrame:
+    return relations.parent_reply(load_forum(spark, root))
+
+
+def child_replies(spark: SparkSession, root: str) -> DataFrame:
+    return relations.child_replies(load_forum(spark, root))
+
+
+def question_followers(spark: SparkSession, root: str) -> DataFrame:
+    return relations.question_followers(load_forum(spark, root))
+
+
+def followed_questions(spark: SparkSession, root: str) -> DataFrame:
+    return relations.followed_questions(load_forum(spark, root))
+
+
+def question_likers(spark: SparkSession, root: str) -> DataFrame:
+    return relations.question_likers(load_forum(spark, root))
+
+
+def liked_questions(spark: SparkSession, root: str) -> DataFrame:
+    return relations.liked_questions(load_forum(spark, root))
+
+
+def first_liked_question(spark: SparkSession, root: str) -> DataFrame:
+    return relations.first_liked_question(load_forum(spark, root))
+
+
+def reply_context(spark: SparkSession, root: str) -> DataFrame:
+    return relations.reply_context(load_forum(spark, root))
+
+
+# Integrity and audits.
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_not_null(load_forum(spark, root))
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_primary_key(load_forum(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_foreign_keys(load_forum(spark, root))
+
+
+def varchar_length_violations(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.varchar_length_violations(load_forum(spark, root))
+
+
+def duplicate_edges(spark: SparkSession, root: str) -> DataFrame:
+    return audits.duplicate_edges(load_forum(spark, root))
+
+
+def orphan_edges(spark: SparkSession, root: str) -> DataFrame:
+    return audits.orphan_edges(load_forum(spark, root))
+
+
+def self_likes(spark: SparkSession, root: str) -> DataFrame:
+    return audits.self_likes(load_forum(spark, root))
+
+
+def unanswered_questions(spark: SparkSession, root: str) -> DataFrame:
+    return audits.unanswered_questions(load_forum(spark, root))
+
+
+def unliked_questions(spark: SparkSession, root: str) -> DataFrame:
+    return audits.unliked_questions(load_forum(spark, root))
+
+
+def inactive_users(spark: SparkSession, root: str) -> DataFrame:
+    return audits.inactive_users(load_forum(spark, root))
+
+
+def followers_without_like(spark: SparkSession, root: str) -> DataFrame:
+    return audits.followers_without_like(load_forum(spark, root))
+
+
+def cross_question_replies(spark: SparkSession, root: str) -> DataFrame:
+    return audits.cross_question_replies(load_forum(spark, root))
+
+
+def integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.integrity_report(load_forum(spark, root))
