@@ -25,10 +25,14 @@ def _rules_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFra
     return spark.createDataFrame(rows, schema)
 
 
-def null_counts(forum: Forum) -> DataFrame:
-    """(table_name, column_name, null_count) for the ten required columns."""
+def _chosen(only: list[str] | None) -> list[str]:
+    return [t for t in S.LOAD_ORDER if only is None or t in only]
+
+
+def null_counts(forum: Forum, only: list[str] | None = None) -> DataFrame:
+    """(table_name, column_name, null_count) for the required columns (of ``only`` tables)."""
     parts = []
-    for table in S.LOAD_ORDER:
+    for table in _chosen(only):
         cols = [c for t, c in S.REQUIRED_COLUMNS if t == table]
         df = forum.table(table)
         agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
@@ -53,9 +57,10 @@ CHECK_NOT_NULL_SQL = " UNION ALL ".join(
 )
 
 
-def _id_groups(forum: Forum) -> DataFrame:
+def _id_groups(forum: Forum, only: list[str] | None = None) -> DataFrame:
     parts = [forum.table(t).groupBy("id").agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(t).alias("table_name"), "id", "row_count") for t in S.ENTITY_TABLES]
+             .select(F.lit(t).alias("table_name"), "id", "row_count")
+             for t in S.ENTITY_TABLES if t in _chosen(only)]
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
@@ -74,11 +79,18 @@ CHECK_PRIMARY_KEY_SQL = " UNION ALL ".join(
 )
 
 
-def orphan_counts(forum: Forum) -> DataFrame:
-    """(table_name, column_name, parent_table, orphan_rows, orphan_values) for all eight foreign keys."""
+def orphan_counts(forum: Forum, only: list[str] | None = None) -> DataFrame:
+    """(table_name, column_name, parent_table, orphan_rows, orphan_values) per foreign key.
+
+    All eight keys by default; with ``only``, the keys of those child tables.
+    """
+    chosen = _chosen(only)
+    declared = [fk for fk in S.FOREIGN_KEYS if fk[0] in chosen]
     found = []
     for parent in ("users", "questions", "replies"):
-        keys = [(t, c) for t, c, p in S.FOREIGN_KEYS if p == parent]
+        keys = [(t, c) for t, c, p in declared if p == parent]
+        if not keys:
+            continue
         stacked = None
         for table, column in keys:
             part = forum.table(table).filter(F.col(column).isNotNull()).select(
@@ -90,9 +102,14 @@ def orphan_counts(forum: Forum) -> DataFrame:
         orphans = per_value.join(parent_ids, per_value["value"] == parent_ids["_pid"], "left_anti")
         found.append(orphans.groupBy("table_name", "column_name").agg(
             F.sum("_rows").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values")))
-    totals = found[0].unionByName(found[1]).unionByName(found[2])
     spark = forum.users.sparkSession
-    rules = _rules_frame(spark, S.FOREIGN_KEYS, "table_name string, column_name string, parent_table string")
+    rules = _rules_frame(spark, declared, "table_name string, column_name string, parent_table string")
+    if not found:
+        return rules.select("*", F.lit(0).cast("bigint").alias("orphan_rows"),
+                            F.lit(0).cast("bigint").alias("orphan_values"))
+    totals = found[0]
+    for part in found[1:]:
+        totals = totals.unionByName(part)
     joined = rules.join(totals, ["table_name", "column_name"], "left")
     return joined.select(
         "table_name", "column_name", "parent_table",
@@ -114,20 +131,25 @@ CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
 )
 
 
-def integrity_report(forum: Forum) -> DataFrame:
-    """Violation counts of all 21 declared rules (10 not-null, 3 primary-key, 8 foreign-key)."""
-    not_null = null_counts(forum).select(
+def integrity_report(forum: Forum, only: list[str] | None = None) -> DataFrame:
+    """Violation counts of the declared rules: all 21 (10 not-null, 3 primary-key,
+    8 foreign-key) by default, or those of the ``only`` tables."""
+    not_null = null_counts(forum, only).select(
         F.lit("not_null").alias("rule"), "table_name", "column_name", F.col("null_count").alias("violations"))
-    groups = _id_groups(forum).filter(F.col("id").isNull() | (F.col("row_count") > 1))
-    pk_totals = groups.groupBy("table_name").agg(F.sum("row_count").alias("_v"))
-    spark = forum.users.sparkSession
-    pk_rules = _rules_frame(spark, [(t,) for t in S.ENTITY_TABLES], "table_name string")
-    primary = pk_rules.join(pk_totals, "table_name", "left").select(
-        F.lit("primary_key").alias("rule"), "table_name", F.lit("id").alias("column_name"),
-        F.coalesce(F.col("_v").cast("bigint"), F.lit(0).cast("bigint")).alias("violations"))
-    foreign = orphan_counts(forum).select(
+    result = not_null
+    keyed = [t for t in S.ENTITY_TABLES if t in _chosen(only)]
+    if keyed:
+        groups = _id_groups(forum, only).filter(F.col("id").isNull() | (F.col("row_count") > 1))
+        pk_totals = groups.groupBy("table_name").agg(F.sum("row_count").alias("_v"))
+        spark = forum.users.sparkSession
+        pk_rules = _rules_frame(spark, [(t,) for t in keyed], "table_name string")
+        primary = pk_rules.join(pk_totals, "table_name", "left").select(
+            F.lit("primary_key").alias("rule"), "table_name", F.lit("id").alias("column_name"),
+            F.coalesce(F.col("_v").cast("bigint"), F.lit(0).cast("bigint")).alias("violations"))
+        result = result.unionByName(primary)
+    foreign = orphan_counts(forum, only).select(
         F.lit("foreign_key").alias("rule"), "table_name", "column_name", F.col("orphan_rows").alias("violations"))
-    return not_null.unionByName(primary).unionByName(foreign)
+    return result.unionByName(foreign)
 
 
 INTEGRITY_REPORT_SQL = (

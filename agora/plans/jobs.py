@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import audits, finders, integrity, metrics, relations
+from agora.operators import audits, changes, finders, integrity, metrics, relations
 from agora.sources import schemas
 from agora.sources.forum import load_forum, read_changes
 
@@ -211,5 +211,27 @@ def cross_question_replies(spark: SparkSession, root: str) -> DataFrame:
     return audits.cross_question_replies(load_forum(spark, root))
 
 
-def integrity_report(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.integrity_report(load_forum(spark, root))
+# Change batches.
+
+def _batches(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {t: read_changes(spark, root, t) for t in schemas.ENTITY_TABLES}
+
+
+def classify_changes(spark: SparkSession, root: str) -> DataFrame:
+    return changes.classify_changes(load_forum(spark, root), _batches(spark, root))
+
+
+def snapshot_diff_users(spark: SparkSession, root: str) -> DataFrame:
+    return changes.snapshot_diff(load_forum(spark, root).users, read_changes(spark, root, "users"), "users")
+
+
+def latest_change_per_id(spark: SparkSession, root: str) -> DataFrame:
+    return changes.latest_change_per_id(read_changes(spark, root, "users"), "users")
+
+
+def late_changes(spark: SparkSession, root: str) -> DataFrame:
+    return changes.late_changes(_batches(spark, root))
+
+
+def changes_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    return changes.changes_per_hour(_batches(spark, root))

@@ -1,0 +1,93 @@
+"""A versioned store of forum snapshots on any Hadoop-compatible file system.
+
+Parquet tables cannot be updated in place, and overwriting a path that the
+same plan reads destroys its input. So every write goes to a new version
+folder, and a version becomes visible only when a row naming it is appended
+to the store's manifest (itself a Parquet dataset). Readers take the highest
+committed version; earlier versions stay readable. One writer per table at
+a time is assumed.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType(), False),
+    T.StructField("version", T.LongType(), False),
+    T.StructField("path", T.StringType(), False),
+    T.StructField("committed_at", T.TimestampType(), False),
+])
+
+
+class PublishBlocked(RuntimeError):
+    """A snapshot failed a blocking check and was not published."""
+
+
+class SnapshotStore:
+    """Versioned tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.root}/_manifest"
+
+    def manifest(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        except Exception as e:
+            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+                return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+            raise
+
+    def latest_version(self, table: str) -> int:
+        """The highest committed version of ``table``, 0 if none."""
+        rows = self.manifest().filter(F.col("table_name") == table).agg(F.max("version")).collect()
+        return int(rows[0][0] or 0)
+
+    def path_of(self, table: str, version: int | None = None) -> str:
+        version = version or self.latest_version(table)
+        rows = (self.manifest().filter((F.col("table_name") == table) & (F.col("version") == version))
+                .select("path").collect())
+        if not rows:
+            raise FileNotFoundError(f"no committed version {version} of table {table} in {self.root}")
+        return rows[0][0]
+
+    def read(self, table: str, version: int | None = None, schema: T.StructType | None = None) -> DataFrame:
+        path = self.path_of(table, version)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(path)
+
+    def _commit(self, table: str, version: int, path: str) -> None:
+        row = [(table, version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+
+    def register(self, table: str, path: str) -> int:
+        """Commit an existing dataset (for example the forum's current tables) as the next version."""
+        version = self.latest_version(table) + 1
+        self._commit(table, version, path)
+        return version
+
+    def stage(self, table: str, df: DataFrame, sort_by: str | None = None) -> tuple[int, str]:
+        """Write ``df`` as the next version's data without committing it."""
+        version = self.latest_version(table) + 1
+        path = f"{self.root}/{table}/v{version:06d}"
+        out = df.sortWithinPartitions(sort_by) if sort_by else df
+        out.write.mode("errorifexists").parquet(path)
+        return version, path
+
+    def publish(self, table: str, df: DataFrame, sort_by: str | None = None) -> int:
+        """Write and commit ``df`` as the next version of ``table``."""
+        version, path = self.stage(table, df, sort_by)
+        self._commit(table, version, path)
+        return version
+
+    def commit_staged(self, table: str, version: int, path: str) -> None:
+        self._commit(table, version, path)
