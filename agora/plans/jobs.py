@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import audits, changes, finders, integrity, metrics, relations
+from agora.operators import audits, changes, finders, integrity, metrics, relations, threads
 from agora.sources import schemas
 from agora.sources.forum import load_forum, read_changes
 
@@ -235,3 +235,25 @@ def late_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def changes_per_hour(spark: SparkSession, root: str) -> DataFrame:
     return changes.changes_per_hour(_batches(spark, root))
+
+
+# Reply threads.
+
+def reply_thread_roots(spark: SparkSession, root: str) -> DataFrame:
+    return threads.reply_thread_roots(load_forum(spark, root).replies)
+
+
+def reply_parent_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return threads.reply_parent_cycles(load_forum(spark, root).replies)
+
+
+def thread_depth_by_question(spark: SparkSession, root: str) -> DataFrame:
+    return threads.thread_depth_by_question(load_forum(spark, root).replies)
+
+
+def reply_descendant_counts(spark: SparkSession, root: str) -> DataFrame:
+    return threads.reply_descendant_counts(load_forum(spark, root).replies)
+
+
+def reply_ancestor_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return threads.reply_ancestor_pairs(load_forum(spark, root).replies)
