@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import audits, changes, finders, integrity, metrics, relations, threads
+from agora.operators import approx, audits, changes, finders, integrity, metrics, relations, threads
 from agora.sources import schemas
 from agora.sources.forum import load_forum, read_changes
 
@@ -257,3 +257,21 @@ def reply_descendant_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def reply_ancestor_pairs(spark: SparkSession, root: str) -> DataFrame:
     return threads.reply_ancestor_pairs(load_forum(spark, root).replies)
+
+
+# Approximate aggregates.
+
+def approx_distinct_followers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_followers(load_forum(spark, root))
+
+
+def approx_distinct_likers_total(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_likers_total(load_forum(spark, root))
+
+
+def approx_likes_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_likes_percentiles(load_forum(spark, root))
+
+
+def approx_most_followed(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_most_followed(load_forum(spark, root))
