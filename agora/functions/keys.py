@@ -76,8 +76,8 @@ def any_null(columns: list[str]) -> Column:
     return result
 
 
-def number_in_order(df: DataFrame, order: str, name: str = "position") -> DataFrame:
-    """Number the rows 1, 2, 3, ... by ascending ``order`` (unique values).
+def number_in_order(df: DataFrame, order: str | list[str], name: str = "position") -> DataFrame:
+    """Number the rows 1, 2, 3, ... by ascending ``order`` (one column or several; unique).
 
     A global ``row_number`` would run on a single partition. Instead the rows
     are range-sorted across partitions, each row gets its position inside its
@@ -88,7 +88,8 @@ def number_in_order(df: DataFrame, order: str, name: str = "position") -> DataFr
     """
     checkpoint_root(df.sparkSession)
     mark = "_mark"
-    sorted_rows = df.orderBy(order).withColumn(mark, F.monotonically_increasing_id()).checkpoint()
+    columns = [order] if isinstance(order, str) else list(order)
+    sorted_rows = df.orderBy(*columns).withColumn(mark, F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col(mark), 33)
     sizes = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

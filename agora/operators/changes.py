@@ -189,9 +189,9 @@ def _values_sql(table: str, prefix: str = "") -> str:
     return ", ".join(f"{prefix}{c}" for c in S.value_columns(table))
 
 
-def insert_new_sql(table: str) -> str:
+def insert_new_sql(table: str, order: str = "seq") -> str:
     return f"""
-SELECT CAST((SELECT COALESCE(MAX(id), 0) FROM {table}) + ROW_NUMBER() OVER (ORDER BY seq) AS BIGINT) AS id,
+SELECT CAST((SELECT COALESCE(MAX(id), 0) FROM {table}) + ROW_NUMBER() OVER (ORDER BY {order}) AS BIGINT) AS id,
        seq, {_values_sql(table)}
 FROM {_distinct_sql(table)} WHERE id IS NULL AND {_valid_sql(table)}
 """
@@ -207,11 +207,11 @@ SELECT s.id, {sets} FROM {table} s LEFT JOIN u ON u.id = s.id
 """
 
 
-def apply_changes_sql(table: str) -> str:
+def apply_changes_sql(table: str, order: str = "seq") -> str:
     return f"""
 SELECT * FROM ({update_existing_sql(table)})
 UNION ALL
-SELECT id, {_values_sql(table)} FROM ({insert_new_sql(table)})
+SELECT id, {_values_sql(table)} FROM ({insert_new_sql(table, order)})
 """
 
 
@@ -224,6 +224,10 @@ UPDATE_EXISTING_REPLIES_SQL = update_existing_sql("replies")
 APPLY_USER_CHANGES_SQL = apply_changes_sql("users")
 APPLY_QUESTION_CHANGES_SQL = apply_changes_sql("questions")
 APPLY_REPLY_CHANGES_SQL = apply_changes_sql("replies")
+# Applied as a stream, inserts are numbered in arrival order.
+STREAM_USER_CHANGES_SQL = apply_changes_sql("users", "received_at, seq")
+STREAM_QUESTION_CHANGES_SQL = apply_changes_sql("questions", "received_at, seq")
+STREAM_REPLY_CHANGES_SQL = apply_changes_sql("replies", "received_at, seq")
 
 
 def _classify_sql(table: str) -> str:

@@ -102,6 +102,15 @@ GROUP BY q.id
 """
 
 
+STREAM_NUM_LIKES_SQL = """
+SELECT l.question_id, COUNT(*) AS num_likes
+FROM question_likes l JOIN users u ON u.id = l.user_id JOIN questions q ON q.id = l.question_id
+GROUP BY l.question_id
+"""
+
+STREAM_MOST_LIKED_SQL = MOST_LIKED_SQL
+
+
 def question_stats_per_user(forum: Forum) -> DataFrame:
     """(user_id, num_questions, likes_received) for every user_id that asked.
 

@@ -91,3 +91,22 @@ class SnapshotStore:
 
     def commit_staged(self, table: str, version: int, path: str) -> None:
         self._commit(table, version, path)
+
+    def has_tag(self, table: str, tag: str) -> bool:
+        """Whether a version written under ``tag`` (see ``publish_tagged``) is committed."""
+        path = f"{self.root}/{table}/{tag}"
+        found = self.manifest().filter((F.col("table_name") == table) & (F.col("path") == path)).limit(1)
+        return len(found.collect()) > 0
+
+    def publish_tagged(self, table: str, df: DataFrame, tag: str, sort_by: str | None = None) -> int:
+        """Write and commit ``df`` under a caller's tag, such as a micro-batch id.
+
+        Writing the same tag again replaces its uncommitted data, so a batch
+        retried after a failure before its commit writes cleanly.
+        """
+        version = self.latest_version(table) + 1
+        path = f"{self.root}/{table}/{tag}"
+        out = df.sortWithinPartitions(sort_by) if sort_by else df
+        out.write.mode("overwrite").parquet(path)
+        self._commit(table, version, path)
+        return version
