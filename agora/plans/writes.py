@@ -53,9 +53,9 @@ def open_store(spark: SparkSession, root: str, store_root: str | None = None) ->
     The source tables are registered by path, not copied.
     """
     store = SnapshotStore(spark, store_root or work_folder(spark, "forum-store"))
-    for table in S.LOAD_ORDER:
-        if store.latest_version(table) == 0:
-            store.register(table, table_path(root, table))
+    missing = {t: table_path(root, t) for t in S.LOAD_ORDER if store.latest_version(t) == 0}
+    if missing:
+        store.register(missing)
     return store
 
 
@@ -113,7 +113,7 @@ def publish_checked(store: SnapshotStore, table: str, result: DataFrame, forum:
     staged = store.spark.read.schema(schema).parquet(path)
     checked = dataclasses.replace(forum, **{table: staged})
     report = integrity.integrity_report(checked, only=[table])
-    report_path = f"{store.root}/_reports/{table}/v{version:06d}"
+    report_path = store.new_folder("reports", table, version)
     report.write.parquet(report_path)
     blocking = integrity.publishable(store.spark.read.parquet(report_path)).collect()
     if blocking:
@@ -131,7 +131,7 @@ def apply_table_changes(store: SnapshotStore, table: str, batch: DataFrame) -> D
     """
     forum = current_forum(store)
     quarantined = changes.quarantine(batch, table)
-    quarantined.write.parquet(f"{store.root}/_quarantine/{table}/v{store.latest_version(table) + 1:06d}")
+    quarantined.write.parquet(store.new_folder("quarantine", table, store.latest_version(table) + 1))
     result = changes.apply_changes(forum.table(table), batch, table)
     return publish_checked(store, table, result, forum)
 
@@ -184,7 +184,7 @@ def insert_rows(store: SnapshotStore, table: str, batch: DataFrame) -> DataFrame
     """
     forum = current_forum(store)
     inserted = changes.insert_new(forum.table(table), batch, table)
-    staged_path = f"{store.root}/_inserts/{table}/v{store.latest_version(table) + 1:06d}"
+    staged_path = store.new_folder("inserts", table, store.latest_version(table) + 1)
     inserted.write.parquet(staged_path)
     written = store.spark.read.parquet(staged_path)
     appended = forum.table(table).unionByName(written.select(*S.TABLE_SCHEMAS[table].names))

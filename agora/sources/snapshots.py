@@ -1,16 +1,19 @@
 """A versioned store of forum snapshots on any Hadoop-compatible file system.
 
 Parquet tables cannot be updated in place, and overwriting a path that the
-same plan reads destroys its input. So every write goes to a new version
-folder, and a version becomes visible only when a row naming it is appended
-to the store's manifest (itself a Parquet dataset). Readers take the highest
-committed version; earlier versions stay readable. One writer per table at
-a time is assumed.
+same plan reads destroys its input. So every write goes to a new folder,
+and a version becomes visible only when a row naming it is appended to the
+store's manifest (itself a small Parquet dataset). Readers take the highest
+committed version; earlier versions stay readable, and a write that fails
+or is rejected before its commit leaves no visible trace. One writer per
+store at a time is assumed; the writer keeps the manifest it has read in
+memory, so each commit costs one small append and no re-read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +37,14 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: dict[str, dict[int, str]] | None = None
 
     @property
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
     def manifest(self) -> DataFrame:
+        """The committed versions as stored: (table_name, version, path, committed_at)."""
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
         except Exception as e:
@@ -47,38 +52,58 @@ class SnapshotStore:
                 return self.spark.createDataFrame([], MANIFEST_SCHEMA)
             raise
 
+    def _known(self) -> dict[str, dict[int, str]]:
+        if self._entries is None:
+            entries: dict[str, dict[int, str]] = {}
+            for row in self.manifest().select("table_name", "version", "path").collect():
+                entries.setdefault(row[0], {})[int(row[1])] = row[2]
+            self._entries = entries
+        return self._entries
+
+    def refresh(self) -> None:
+        """Forget the cached manifest (after another writer has committed)."""
+        self._entries = None
+
     def latest_version(self, table: str) -> int:
         """The highest committed version of ``table``, 0 if none."""
-        rows = self.manifest().filter(F.col("table_name") == table).agg(F.max("version")).collect()
-        return int(rows[0][0] or 0)
+        return max(self._known().get(table, {}), default=0)
 
     def path_of(self, table: str, version: int | None = None) -> str:
         version = version or self.latest_version(table)
-        rows = (self.manifest().filter((F.col("table_name") == table) & (F.col("version") == version))
-                .select("path").collect())
-        if not rows:
+        path = self._known().get(table, {}).get(version)
+        if path is None:
             raise FileNotFoundError(f"no committed version {version} of table {table} in {self.root}")
-        return rows[0][0]
+        return path
 
     def read(self, table: str, version: int | None = None, schema: T.StructType | None = None) -> DataFrame:
         path = self.path_of(table, version)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(path)
 
+    def _commit_many(self, entries: list[tuple[str, int, str]]) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(t, v, p, now) for t, v, p in entries]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.manifest_path)
+        known = self._known()
+        for table, version, path in entries:
+            known.setdefault(table, {})[version] = path
+
     def _commit(self, table: str, version: int, path: str) -> None:
-        row = [(table, version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        self._commit_many([(table, version, path)])
 
-    def register(self, table: str, path: str) -> int:
-        """Commit an existing dataset (for example the forum's current tables) as the next version."""
-        version = self.latest_version(table) + 1
-        self._commit(table, version, path)
-        return version
+    def register(self, tables: dict[str, str]) -> None:
+        """Commit existing datasets (for example a forum's current tables) as next versions, in one append."""
+        self._commit_many([(t, self.latest_version(t) + 1, p) for t, p in tables.items()])
+
+    def new_folder(self, area: str, table: str, version: int) -> str:
+        """A folder no earlier write has used, for data of ``table``'s version ``version``."""
+        return f"{self.root}/{area}/{table}/v{version:06d}-{uuid.uuid4().hex[:12]}"
 
     def stage(self, table: str, df: DataFrame, sort_by: str | None = None) -> tuple[int, str]:
         """Write ``df`` as the next version's data without committing it."""
         version = self.latest_version(table) + 1
-        path = f"{self.root}/{table}/v{version:06d}"
+        path = self.new_folder("tables", table, version)
         out = df.sortWithinPartitions(sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(path)
         return version, path
@@ -92,11 +117,12 @@ class SnapshotStore:
     def commit_staged(self, table: str, version: int, path: str) -> None:
         self._commit(table, version, path)
 
+    def tagged_path(self, table: str, tag: str) -> str:
+        return f"{self.root}/tables/{table}/{tag}"
+
     def has_tag(self, table: str, tag: str) -> bool:
         """Whether a version written under ``tag`` (see ``publish_tagged``) is committed."""
-        path = f"{self.root}/{table}/{tag}"
-        found = self.manifest().filter((F.col("table_name") == table) & (F.col("path") == path)).limit(1)
-        return len(found.collect()) > 0
+        return self.tagged_path(table, tag) in self._known().get(table, {}).values()
 
     def publish_tagged(self, table: str, df: DataFrame, tag: str, sort_by: str | None = None) -> int:
         """Write and commit ``df`` under a caller's tag, such as a micro-batch id.
@@ -105,7 +131,7 @@ class SnapshotStore:
         retried after a failure before its commit writes cleanly.
         """
         version = self.latest_version(table) + 1
-        path = f"{self.root}/{table}/{tag}"
+        path = self.tagged_path(table, tag)
         out = df.sortWithinPartitions(sort_by) if sort_by else df
         out.write.mode("overwrite").parquet(path)
         self._commit(table, version, path)

@@ -47,7 +47,7 @@ def apply_batch(store: SnapshotStore, table: str, batch: DataFrame, batch_id: in
         "_inserted", F.coalesce("_inserted", F.lit(False)))
     saves = changes.distinct_saves(batch)
     bad = saves.filter(changes.invalid(table)).withColumn("reason", changes.invalid_reason(table))
-    bad.write.mode("overwrite").parquet(f"{store.root}/_quarantine/{table}/{tag}")
+    bad.write.mode("overwrite").parquet(f"{store.root}/quarantine/{table}/{tag}")
 
     latest = changes.latest_valid_updates(saves, table).select(
         F.col("id").alias("_u_id"), F.col("seq").alias("_u_seq"), *[F.col(c).alias(f"_u_{c}") for c in values])
