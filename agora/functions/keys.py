@@ -102,3 +102,31 @@ def number_in_order(df: DataFrame, order: str | list[str], name: str = "position
 def scalar(df: DataFrame) -> Column:
     """A one-row, one-column DataFrame as a scalar subquery column."""
     return df.scalar()
+
+
+def running_total(df: DataFrame, keys: list[str], order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: per group of ``keys``, the sum of ``value`` over rows with a smaller ``order``.
+
+    A window partitioned by the group would put a group holding a third of
+    the rows on one task. Instead rows are range-sorted by (keys, order), so a
+    large group spreads over many partitions; sums run inside each
+    (partition, group) chunk, and each chunk adds the totals of the group's
+    earlier chunks (a table with one row per chunk). Null keys group
+    together.
+    """
+    checkpoint_root(df.sparkSession)
+    mark = "_rt_mark"
+    sorted_rows = df.orderBy(*keys, order).withColumn(mark, F.monotonically_increasing_id()).checkpoint()
+    chunked = sorted_rows.withColumn("_rt_part", F.shiftright(F.col(mark), 33))
+    inside = Window.partitionBy("_rt_part", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = chunked.withColumn("_rt_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    chunks = chunked.groupBy("_rt_part", *keys).agg(F.sum(value).alias("_rt_chunk"))
+    earlier = Window.partitionBy(*keys).orderBy("_rt_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select(*[F.col(k).alias(f"_rt_k_{k}") for k in keys], F.col("_rt_part").alias("_rt_p"),
+                            F.coalesce(F.sum("_rt_chunk").over(earlier), F.lit(0)).alias("_rt_before"))
+    cond = local["_rt_part"] == offsets["_rt_p"]
+    for k in keys:
+        cond = cond & local[k].eqNullSafe(offsets[f"_rt_k_{k}"])
+    joined = local.join(offsets, cond, "inner")
+    return joined.withColumn(name, F.col("_rt_before") + F.col("_rt_local")).drop(
+        mark, "_rt_part", "_rt_local", "_rt_p", "_rt_before", *[f"_rt_k_{k}" for k in keys])

@@ -275,3 +275,7 @@ def approx_likes_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_most_followed(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_most_followed(load_forum(spark, root))
+
+
+def thread_tree_export(spark: SparkSession, root: str) -> DataFrame:
+    return threads.thread_tree_export(load_forum(spark, root))
