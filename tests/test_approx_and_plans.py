@@ -81,15 +81,21 @@ def test_filters_and_columns_reach_the_scan(forum):
     pushed = executed.split("PushedFilters: [")[1].split("]")[0]
     assert "EqualTo(user_id,3)" in pushed and "IsNull(body)" in pushed
     assert "ReadSchema: struct<id:bigint,body:string,user_id:bigint>" in executed
-    counts = plan(metrics.most_liked(forum))
+    counts = plan(metrics.num_likes(forum))
     assert "ReadSchema: struct<user_id:bigint,question_id:bigint>" in counts
 
 
 def test_top_k_is_not_a_full_sort(forum):
-    text = plan(metrics.most_liked(forum))
+    text = plan(metrics.karma_leaderboard(forum))
     assert "TakeOrderedAndProject" in text
 
 
+def test_top_k_reads_only_the_winners_text(forum):
+    text = plan(metrics.most_liked(forum))
+    assert "PushedFilters: [In(id, [" in text
+    assert "question_likes" not in text
+
+
 def test_per_author_top_three_limits_before_the_shuffle(forum):
     text = plan(metrics.top_questions_per_author(forum))
     assert "WindowGroupLimit" in text
