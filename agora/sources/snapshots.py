@@ -68,6 +68,11 @@ class SnapshotStore:
         """The highest committed version of ``table``, 0 if none."""
         return max(self._known().get(table, {}), default=0)
 
+    def paths(self, table: str) -> list[str]:
+        """Paths of every committed version of ``table``, oldest first."""
+        known = self._known().get(table, {})
+        return [known[v] for v in sorted(known)]
+
     def path_of(self, table: str, version: int | None = None) -> str:
         version = version or self.latest_version(table)
         path = self._known().get(table, {}).get(version)

@@ -1,28 +1,38 @@
 """Applying change batches continuously as they arrive.
 
-The change table is read as a stream. Each micro-batch is applied to the
-current snapshot in ``foreachBatch`` and published as a new snapshot
-version tagged with the micro-batch id; the stream's checkpoint records
-which batches are done, and a batch replayed after a restart finds its tag
-already committed and is skipped, so every change is applied exactly once.
-
-The snapshot carries two bookkeeping columns next to the declared ones:
-``_seq``, the seq of the save that last set the row (null for rows of the
-original snapshot), and ``_inserted``, true for rows created by inserts.
-They make late and repeated deliveries harmless: an update applies only if
-its seq is higher than the row's ``_seq``, updates never touch inserted
-rows, and an insert whose seq already created a row is not inserted again.
-Inserts get ids above the largest id so far, in arrival order
-(received_at, then seq).
+The change table is read as a stream and each micro-batch is applied in
+``foreachBatch``. The published snapshot of a table is a full base version
+plus a log of deltas: every micro-batch commits one delta holding only the
+rows it changed or inserted, so it writes in proportion to the batch, not
+the table. It reads the rows of the ids it updates (handed to the scan as a
+pushed id list when there are few), and the id and bookkeeping columns to
+number and deduplicate inserts. Every ``COMPACT_EVERY`` batches the base
+and the log are folded into a new full version. Readers see base rows not
+overridden by the log, plus each id's latest logged row.
+
+Deltas and full versions are committed through the store's manifest under
+the micro-batch id; the stream's checkpoint records which batches are done,
+and a batch replayed after a restart finds its delta already committed and
+is skipped, so every change is applied exactly once.
+
+Rows carry two bookkeeping columns next to the declared ones: ``_seq``, the
+seq of the save that last set the row (null for rows of the original
+snapshot), and ``_inserted``, true for rows created by inserts. They make
+late and repeated deliveries harmless: an update applies only if its seq is
+higher than the row's ``_seq``, updates never touch inserted rows, and an
+insert whose seq already created a row is not inserted again. Inserts get
+ids above the largest id so far, in arrival order (received_at, then seq).
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agora.functions.keys import number_in_order
+from agora.functions.keys import latest_per_key, number_in_order
 from agora.operators import changes
 from agora.plans.writes import open_store
 from agora.session import work_folder
@@ -30,6 +40,10 @@ from agora.sources import schemas as S
 from agora.sources.snapshots import SnapshotStore
 from agora.streaming.sources import change_stream
 
+COMPACT_EVERY = 16
+# Largest set of touched ids handed to the scan as a literal list.
+PUSHED_IDS_LIMIT = 10_000
+
 
 def state_schema(table: str) -> T.StructType:
     fields = list(S.TABLE_SCHEMAS[table].fields)
@@ -37,39 +51,93 @@ def state_schema(table: str) -> T.StructType:
     return T.StructType(fields)
 
 
-def apply_batch(store: SnapshotStore, table: str, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of saves to the current snapshot and publish it."""
+def _log_name(table: str) -> str:
+    return f"{table}_log"
+
+
+def _batch_of(path: str) -> int:
+    found = re.search(r"batch-(\d+)$", path)
+    return int(found.group(1)) if found else -1
+
+
+def _base(store: SnapshotStore, table: str) -> tuple[DataFrame, int]:
+    """The latest full version and the last micro-batch folded into it (-1 for none)."""
+    path = store.path_of(table)
+    df = store.spark.read.schema(state_schema(table)).parquet(path)
+    return df.withColumn("_inserted", F.coalesce("_inserted", F.lit(False))), _batch_of(path)
+
+
+def _log(store: SnapshotStore, table: str, after: int) -> DataFrame | None:
+    """Committed deltas of micro-batches after ``after``, with their batch id."""
+    paths = [p for p in store.paths(_log_name(table)) if _batch_of(p) > after]
+    if not paths:
+        return None
+    schema = T.StructType(list(state_schema(table).fields) + [T.StructField("_batch", T.LongType())])
+    return store.spark.read.schema(schema).parquet(*paths)
+
+
+def current_state(store: SnapshotStore, table: str, ids: DataFrame | list | None = None) -> DataFrame:
+    """The current rows with bookkeeping columns, optionally only for some ids."""
+    base, folded = _base(store, table)
+    log = _log(store, table, folded)
+    if isinstance(ids, list):
+        base = base.filter(F.col("id").isin(ids))
+        log = log.filter(F.col("id").isin(ids)) if log is not None else None
+    elif ids is not None:
+        keys = ids.select(F.col("id").alias("_k"))
+        base = base.join(keys, base["id"] == keys["_k"], "left_semi")
+        log = log.join(keys, log["id"] == keys["_k"], "left_semi") if log is not None else None
+    if log is None:
+        return base
+    columns = state_schema(table).names
+    latest = latest_per_key(log, "id", "_batch", ["id", "_batch", *[c for c in columns if c != "id"]])
+    kept = base.join(latest.select(F.col("id").alias("_lid")), base["id"] == F.col("_lid"), "left_anti")
+    return kept.unionByName(latest.select(*columns))
+
+
+def apply_batch(store: SnapshotStore, table: str, batch: DataFrame, batch_id: int,
+                compact_every: int = COMPACT_EVERY) -> None:
+    """Apply one micro-batch of saves and commit its delta."""
     tag = f"batch-{batch_id:09d}"
-    if store.has_tag(table, tag):
+    if store.has_tag(_log_name(table), tag):
         return
     values = S.value_columns(table)
-    current = store.read(table, schema=state_schema(table)).withColumn(
-        "_inserted", F.coalesce("_inserted", F.lit(False)))
     saves = changes.distinct_saves(batch)
     bad = saves.filter(changes.invalid(table)).withColumn("reason", changes.invalid_reason(table))
     bad.write.mode("overwrite").parquet(f"{store.root}/quarantine/{table}/{tag}")
 
     latest = changes.latest_valid_updates(saves, table).select(
         F.col("id").alias("_u_id"), F.col("seq").alias("_u_seq"), *[F.col(c).alias(f"_u_{c}") for c in values])
-    joined = current.join(latest, current["id"] == latest["_u_id"], "left")
-    wins = (F.col("_u_seq").isNotNull() & ~F.col("_inserted")
-            & (F.col("_seq").isNull() | (F.col("_u_seq") > F.col("_seq"))))
-    updated = joined.select(
-        "id", *[F.when(wins, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c) for c in values],
-        F.when(wins, F.col("_u_seq")).otherwise(F.col("_seq")).alias("_seq"), "_inserted")
-
+    touched_ids = latest.select(F.col("_u_id").alias("id"))
+    listed = touched_ids.limit(PUSHED_IDS_LIMIT + 1).collect()
+    keys = [r[0] for r in listed] if len(listed) <= PUSHED_IDS_LIMIT else touched_ids
+    touched = current_state(store, table, keys)
+    joined = touched.join(latest, touched["id"] == latest["_u_id"], "inner")
+    wins = (~F.col("_inserted") & (F.col("_seq").isNull() | (F.col("_u_seq") > F.col("_seq"))))
+    updated = joined.filter(wins).select(
+        "id", *[F.col(f"_u_{c}").alias(c) for c in values], F.col("_u_seq").alias("_seq"), "_inserted")
+
+    state = current_state(store, table).select("id", "_seq", "_inserted")
     inserts = saves.filter(F.col("id").isNull() & ~changes.invalid(table)).select("seq", "received_at", *values)
-    done = current.filter("_inserted").select(F.col("_seq").alias("_done"))
+    done = state.filter("_inserted").select(F.col("_seq").alias("_done"))
     fresh = inserts.join(done, inserts["seq"] == done["_done"], "left_anti")
-    largest = current.select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
+    largest = state.select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
     numbered = number_in_order(fresh, ["received_at", "seq"])
     added = numbered.select((largest + F.col("position")).cast("bigint").alias("id"), *values,
                             F.col("seq").alias("_seq"), F.lit(True).alias("_inserted"))
-    store.publish_tagged(table, updated.unionByName(added), tag, sort_by="id")
+    delta = updated.unionByName(added).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+    store.publish_tagged(_log_name(table), delta, tag, sort_by="id")
+    if (batch_id + 1) % compact_every == 0:
+        compact(store, table, batch_id)
+
+
+def compact(store: SnapshotStore, table: str, batch_id: int) -> None:
+    """Fold the base and the log up to ``batch_id`` into a new full version."""
+    store.publish_tagged(table, current_state(store, table), f"batch-{batch_id:09d}", sort_by="id")
 
 
 def run_change_stream(spark: SparkSession, root: str, table: str, work: str | None = None,
-                      files_per_batch: int = 1) -> SnapshotStore:
+                      files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> SnapshotStore:
     """Consume everything the change table holds now and return the store.
 
     Runs with an ``availableNow`` trigger: every file present is processed
@@ -80,7 +148,7 @@ def run_change_stream(spark: SparkSession, root: str, table: str, work: str | No
     store = open_store(spark, root, f"{work}/store")
     stream = change_stream(spark, root, table, files_per_batch)
     query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: apply_batch(store, table, df, batch_id))
+             .foreachBatch(lambda df, batch_id: apply_batch(store, table, df, batch_id, compact_every))
              .option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True)
              .start())
@@ -90,7 +158,7 @@ def run_change_stream(spark: SparkSession, root: str, table: str, work: str | No
 
 def current_snapshot(store: SnapshotStore, table: str) -> DataFrame:
     """The published snapshot with its declared columns."""
-    return store.read(table, schema=S.TABLE_SCHEMAS[table])
+    return current_state(store, table).select(*S.TABLE_SCHEMAS[table].names)
 
 
 def stream_user_changes(spark: SparkSession, root: str) -> DataFrame:

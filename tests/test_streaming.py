@@ -41,18 +41,19 @@ def deliver(data_dir: str, root: str, table: str, parts: int, upto: int) -> None
             os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
 
 
-def test_user_changes_resume(spark, data_dir, duck):
+@pytest.mark.parametrize("compact_every", [16, 2])
+def test_user_changes_resume(spark, data_dir, duck, compact_every):
     root = split_copy(data_dir, {"user_changes": 3})
     work = tempfile.mkdtemp(prefix="agora-stream-work-")
     deliver(data_dir, root, "user_changes", 3, 1)
-    change_streams.run_change_stream(spark, root, "users", work)
+    change_streams.run_change_stream(spark, root, "users", work, compact_every=compact_every)
     deliver(data_dir, root, "user_changes", 3, 3)
-    store = change_streams.run_change_stream(spark, root, "users", work)
+    store = change_streams.run_change_stream(spark, root, "users", work, compact_every=compact_every)
     resumed = change_streams.current_snapshot(store, "users")
     expected = duck("odd").execute(changes.STREAM_USER_CHANGES_SQL).fetchall()
     assert _sorted(resumed.collect()) == _sorted(expected)
-    batches = store.manifest().filter("table_name = 'users'").count()
-    assert batches == 4
+    assert len(store.paths("users_log")) == 3
+    assert len(store.paths("users")) == (2 if compact_every == 2 else 1)
 
 
 def test_reply_changes_in_one_run(spark, data_dir, duck):
