@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -62,3 +62,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/agora/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str = "round") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    Used between the rounds of iterative jobs. It cuts the lineage like a
+    reliable checkpoint, and the re-read table carries its real size, so
+    the planner's size estimates do not compound from round to round (a
+    checkpoint keeps the estimate of the plan it came from, and estimates of
+    repeated self-joins grow without bound).
+    """
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -101,7 +101,9 @@ def test_per_author_top_three_limits_before_the_shuffle(forum):
     assert "WindowGroupLimit" in text
 
 
-def test_thread_rounds_are_checkpointed(spark, forum):
+def test_thread_rounds_are_written_and_read_back(spark, forum):
     links = threads.parent_links(forum.replies)
     walk = threads.walk_to_roots(links)
-    assert "Scan ExistingRDD" in plan(walk.resolved) or "LogicalRDD" in walk.resolved._jdf.queryExecution().toString()
+    text = plan(walk.resolved)
+    assert "replies.parquet" not in text and "/agora/thread-round-" in text
+    assert "BroadcastNestedLoopJoin" not in text
