@@ -105,5 +105,5 @@ def test_thread_rounds_are_written_and_read_back(spark, forum):
     links = threads.parent_links(forum.replies)
     walk = threads.walk_to_roots(links)
     text = plan(walk.resolved)
-    assert "replies.parquet" not in text and "/agora/thread-round-" in text
+    assert "replies.parquet" not in text and "ReadSchema: struct<id:bigint,anc:bigint,dist:bigint,done:boolean>" in text
     assert "BroadcastNestedLoopJoin" not in text
