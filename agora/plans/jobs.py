@@ -279,3 +279,16 @@ def approx_most_followed(spark: SparkSession, root: str) -> DataFrame:
 
 def thread_tree_export(spark: SparkSession, root: str) -> DataFrame:
     return threads.thread_tree_export(load_forum(spark, root))
+
+
+def user_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """For every (fname, lname) named in the user change batch, the lowest-id user with exactly that name."""
+    names = read_changes(spark, root, "users").select("fname", "lname")
+    return finders.user_by_name(load_forum(spark, root), names)
+
+
+def reply_changes_new_loops(spark: SparkSession, root: str) -> DataFrame:
+    """Replies that applying the reply change batch would put on a parent loop that did not exist before."""
+    replies = load_forum(spark, root).replies
+    after = changes.apply_changes(replies, read_changes(spark, root, "replies"), "replies")
+    return threads.new_loops(replies, after)
