@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-import unicodedata
+from functools import lru_cache
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _name_key(values: pd.Series) -> pd.Series:
-    def fold(s):
-        if s is None:
-            return None
-        return unicodedata.normalize("NFC", s.strip()).lower()
+@lru_cache(maxsize=1)
+def _name_key_udf():
+    # Built inside a function so the Python workers receive the code itself
+    # and need no import of this package.
+    def fold_all(values):
+        import unicodedata
 
-    return values.map(fold)
+        def fold(s):
+            if s is None:
+                return None
+            return unicodedata.normalize("NFC", s.strip()).lower()
 
+        return values.map(fold)
 
-_name_key_udf = F.pandas_udf(_name_key, T.StringType())
+    return F.pandas_udf(fold_all, T.StringType())
 
 
 def name_key(column: Column | str) -> Column:
@@ -29,4 +33,4 @@ def name_key(column: Column | str) -> Column:
     Spark has no built-in Unicode normalization, so this one step runs as an
     Arrow-batched pandas function; grouping and counting stay in Spark.
     """
-    return _name_key_udf(F.col(column) if isinstance(column, str) else column)
+    return _name_key_udf()(F.col(column) if isinstance(column, str) else column)
