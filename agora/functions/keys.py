@@ -16,11 +16,6 @@ from pyspark.sql.window import Window
 from agora.session import checkpoint_root
 
 
-def ids(df: DataFrame, alias: str = "id") -> DataFrame:
-    """The id column of an entity table, alone, for key tests."""
-    return df.select(F.col("id").alias(alias))
-
-
 def having_key(df: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``column`` equals some ``parents.id`` (a semi-join)."""
     keys = parents.select(F.col("id").alias("_key"))
@@ -38,12 +33,6 @@ def count_by(df: DataFrame, key: str, name: str, alias: str | None = None) -> Da
     return df.groupBy(F.col(key).alias(alias or key)).agg(F.count(F.lit(1)).alias(name))
 
 
-def with_counts(df: DataFrame, counts: DataFrame, on: str, key: str, *names: str) -> DataFrame:
-    """Left-join per-key counts onto ``df`` (``df[on] == counts[key]``), 0 where absent."""
-    joined = df.join(counts, df[on] == counts[key], "left").drop(counts[key])
-    return joined.fillna(0, subset=list(names))
-
-
 def first_per_key(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
     """For each ``key``, the row with the lowest ``order`` value, as ``columns``.
 
@@ -99,11 +88,6 @@ def number_in_order(df: DataFrame, order: str | list[str], name: str = "position
     return numbered.withColumn(name, F.col("_offset") + local + F.lit(1)).drop(mark, "_part", "_offset")
 
 
-def scalar(df: DataFrame) -> Column:
-    """A one-row, one-column DataFrame as a scalar subquery column."""
-    return df.scalar()
-
-
 def running_total(df: DataFrame, keys: list[str], order: str, value: str, name: str) -> DataFrame:
     """Add ``name``: per group of ``keys``, the sum of ``value`` over rows with a smaller ``order``.
 
