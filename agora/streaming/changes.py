@@ -5,8 +5,9 @@ The change table is read as a stream and each micro-batch is applied in
 plus a log of deltas: every micro-batch commits one delta holding only the
 rows it changed or inserted, so it writes in proportion to the batch, not
 the table. It reads the rows of the ids it updates (handed to the scan as a
-pushed id list when there are few), and the id and bookkeeping columns to
-number and deduplicate inserts. Every ``COMPACT_EVERY`` batches the base
+pushed id list when there are few) and the rows already created by inserts;
+the largest id of a full version is scanned once and then only the log's.
+Every ``COMPACT_EVERY`` batches the base
 and the log are folded into a new full version. Readers see base rows not
 overridden by the log, plus each id's latest logged row.
 
@@ -60,13 +61,41 @@ def _batch_of(path: str) -> int:
     return int(found.group(1)) if found else -1
 
 
+# Largest id of each full version, by path: a full version never changes,
+# so its id column is scanned once, not once per micro-batch.
+_LARGEST_ID: dict[str, int] = {}
+
+
+def _raw_base(store: SnapshotStore, table: str) -> tuple[DataFrame, str]:
+    path = store.path_of(table)
+    return store.spark.read.schema(state_schema(table)).parquet(path), path
+
+
 def _base(store: SnapshotStore, table: str) -> tuple[DataFrame, int]:
     """The latest full version and the last micro-batch folded into it (-1 for none)."""
-    path = store.path_of(table)
-    df = store.spark.read.schema(state_schema(table)).parquet(path)
+    df, path = _raw_base(store, table)
     return df.withColumn("_inserted", F.coalesce("_inserted", F.lit(False))), _batch_of(path)
 
 
+def _largest_id(store: SnapshotStore, table: str) -> int:
+    base, path = _raw_base(store, table)
+    if path not in _LARGEST_ID:
+        _LARGEST_ID[path] = int(base.agg(F.max("id")).collect()[0][0] or 0)
+    log = _log(store, table, _batch_of(path))
+    logged = int(log.agg(F.max("id")).collect()[0][0] or 0) if log is not None else 0
+    return max(_LARGEST_ID[path], logged)
+
+
+def _inserted_seqs(store: SnapshotStore, table: str) -> DataFrame:
+    """Seqs of saves that already created rows (a filter the Parquet scans push down)."""
+    base, path = _raw_base(store, table)
+    done = base.filter(F.col("_inserted")).select("_seq")
+    log = _log(store, table, _batch_of(path))
+    if log is not None:
+        done = done.unionByName(log.filter(F.col("_inserted")).select("_seq"))
+    return done
+
+
 def _log(store: SnapshotStore, table: str, after: int) -> DataFrame | None:
     """Committed deltas of micro-batches after ``after``, with their batch id."""
     paths = [p for p in store.paths(_log_name(table)) if _batch_of(p) > after]
@@ -117,11 +146,10 @@ def apply_batch(store: SnapshotStore, table: str, batch: DataFrame, batch_id: in
     updated = joined.filter(wins).select(
         "id", *[F.col(f"_u_{c}").alias(c) for c in values], F.col("_u_seq").alias("_seq"), "_inserted")
 
-    state = current_state(store, table).select("id", "_seq", "_inserted")
     inserts = saves.filter(F.col("id").isNull() & ~changes.invalid(table)).select("seq", "received_at", *values)
-    done = state.filter("_inserted").select(F.col("_seq").alias("_done"))
+    done = _inserted_seqs(store, table).select(F.col("_seq").alias("_done"))
     fresh = inserts.join(done, inserts["seq"] == done["_done"], "left_anti")
-    largest = state.select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
+    largest = F.lit(_largest_id(store, table)).cast("bigint")
     numbered = number_in_order(fresh, ["received_at", "seq"])
     added = numbered.select((largest + F.col("position")).cast("bigint").alias("id"), *values,
                             F.col("seq").alias("_seq"), F.lit(True).alias("_inserted"))
