@@ -6,6 +6,8 @@ which its checkpoint saves, so a restart resumes without counting a row
 twice. Each micro-batch emits only the counts that changed (update mode),
 and the sink appends them to a log tagged by micro-batch id; the current
 count of a question is its largest logged count, since counts only grow.
+Every ``COMPACT_EVERY`` batches the counts so far are folded into one table,
+so readers aggregate the folded table and the log after it.
 
 The ranking needs no full re-sort: counts only grow, so the new top ten
 lies among the previous top ten and the questions whose counts just
@@ -49,8 +51,16 @@ def counted_like_stream(spark: SparkSession, root: str) -> DataFrame:
     return live.groupBy("question_id").agg(F.count(F.lit(1)).alias("num_likes"))
 
 
+COMPACT_EVERY = 16
+
+
 def current_counts(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+    """Current count per question: the latest folded table plus the log written after it."""
+    folded = _read_log(spark, f"{path}/folded", COUNT_SCHEMA, upto)
+    last = folded.agg(F.max("batch")).collect()[0][0]
     log = _read_log(spark, f"{path}/counts", COUNT_SCHEMA, upto)
+    if last is not None:
+        log = log.filter(F.col("batch") > last).unionByName(folded.filter(F.col("batch") == last))
     return log.groupBy("question_id").agg(F.max("num_likes").alias("num_likes"))
 
 
@@ -61,6 +71,9 @@ def run_like_counts(spark: SparkSession, root: str, work: str | None = None, top
 
     def sink(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{work}/counts/batch={batch_id}")
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            current_counts(spark, work, batch_id + 1).write.mode("overwrite").parquet(
+                f"{work}/folded/batch={batch_id}")
         if top is None:
             return
         logged = _read_log(spark, f"{work}/top", T.StructType(

@@ -83,3 +83,14 @@ def test_hourly_counts_take_late_rows(spark, data_dir, duck, scale):
         duck(scale).execute(hourly.STREAM_CHANGES_PER_HOUR_SQL).fetchall())
     finals = got.filter("is_final").count()
     assert 0 < finals < got.count()
+
+
+def test_like_counts_fold_their_log(spark, data_dir, duck, monkeypatch):
+    monkeypatch.setattr(likes, "COMPACT_EVERY", 2)
+    root = split_copy(data_dir, {"question_likes": 5})
+    work = tempfile.mkdtemp(prefix="agora-stream-work-")
+    deliver(data_dir, root, "question_likes", 5, 5)
+    likes.run_like_counts(spark, root, work)
+    assert os.path.isdir(f"{work}/folded/batch=3")
+    counts = likes.current_counts(spark, work)
+    assert _sorted(counts.collect()) == _sorted(duck("odd").execute(metrics.STREAM_NUM_LIKES_SQL).fetchall())
