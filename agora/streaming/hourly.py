@@ -31,7 +31,7 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
-def saves_stream(spark: SparkSession, root: str) -> DataFrame:
+def _saves_stream(spark: SparkSession, root: str) -> DataFrame:
     parts = [change_stream(spark, root, t).select(F.lit(t).alias("table_name"), "seq", "changed_at")
              for t in S.ENTITY_TABLES]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -39,7 +39,7 @@ def saves_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def run_hourly_counts(spark: SparkSession, root: str, work: str | None = None) -> str:
     work = work or work_folder(spark, "stream-hourly")
-    saves = (saves_stream(spark, root)
+    saves = (_saves_stream(spark, root)
              .withWatermark("changed_at", LATENESS)
              .dropDuplicates(["table_name", "seq", "changed_at"]))
     counts = saves.groupBy("table_name", F.window("changed_at", "1 hour").alias("w")).agg(

@@ -43,7 +43,7 @@ def _read_log(spark: SparkSession, path: str, schema: T.StructType, upto: int |
     return df if upto is None else df.filter(F.col("batch") < upto)
 
 
-def counted_like_stream(spark: SparkSession, root: str) -> DataFrame:
+def _counted_like_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running like counts of existing users on existing questions, as a streaming aggregate."""
     forum = load_forum(spark, root)
     likes = table_stream(spark, root, "question_likes", S.QUESTION_LIKES)
@@ -90,7 +90,7 @@ def run_like_counts(spark: SparkSession, root: str, work: str | None = None, top
             *[F.col(f"_q_{c}").alias(c) for c in ["id", "title", "body", "user_id"]], "num_likes")
         ranked.write.mode("overwrite").parquet(f"{work}/top/batch={batch_id}")
 
-    query = (counted_like_stream(spark, root).writeStream
+    query = (_counted_like_stream(spark, root).writeStream
              .outputMode("update")
              .foreachBatch(sink)
              .option("checkpointLocation", f"{work}/checkpoint")
