@@ -177,6 +177,36 @@ def changes_per_hour(batches: dict[str, DataFrame], after_seconds: int = LATE_AF
     )
 
 
+def question_saves_by_day(batches: dict[str, DataFrame]) -> DataFrame:
+    """Per question and day of making: saves of the question and saves of replies on it.
+
+    Question saves are the distinct saves of the question batch naming the
+    question's id (updates; an insert has no id yet); reply saves are the
+    distinct saves of the reply batch whose question_id is the question.
+    Valid and invalid saves alike, so the counts show load, not effect.
+    """
+    zero = F.lit(0).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    day = F.to_date("changed_at").alias("day")
+    questions = (distinct_saves(batches["questions"]).filter(F.col("id").isNotNull())
+                 .select(F.col("id").alias("question_id"), day, one.alias("question_saves"), zero.alias("reply_saves")))
+    replies = (distinct_saves(batches["replies"]).filter(F.col("question_id").isNotNull())
+               .select("question_id", day, zero.alias("question_saves"), one.alias("reply_saves")))
+    return questions.unionByName(replies).groupBy("question_id", "day").agg(
+        F.sum("question_saves").alias("question_saves"), F.sum("reply_saves").alias("reply_saves"))
+
+
+QUESTION_SAVES_BY_DAY_SQL = """
+SELECT question_id, day, CAST(SUM(qs) AS BIGINT) AS question_saves, CAST(SUM(rs) AS BIGINT) AS reply_saves FROM (
+  SELECT id AS question_id, CAST(changed_at AS DATE) AS day, 1 AS qs, 0 AS rs
+  FROM (SELECT DISTINCT * FROM question_changes) WHERE id IS NOT NULL
+  UNION ALL
+  SELECT question_id, CAST(changed_at AS DATE) AS day, 0, 1
+  FROM (SELECT DISTINCT * FROM reply_changes) WHERE question_id IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+
 def _valid_sql(table: str) -> str:
     return " AND ".join(f"{c} IS NOT NULL" for c in S.CHANGE_REQUIRED[table])
 

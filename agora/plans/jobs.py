@@ -237,6 +237,11 @@ def changes_per_hour(spark: SparkSession, root: str) -> DataFrame:
     return changes.changes_per_hour(_batches(spark, root))
 
 
+def question_saves_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Saves of each question and of replies on it, per day of making."""
+    return changes.question_saves_by_day(_batches(spark, root))
+
+
 # Reply threads.
 
 def reply_thread_roots(spark: SparkSession, root: str) -> DataFrame:
