@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.keys import count_by, having_key
-from agora.operators.metrics import counted_follows, counted_likes, num_likes
+from agora.operators.metrics import counted_follows, num_likes
 from agora.sources.forum import Forum
 
 # log2 of the register count of a full sketch: 2^12 registers give a
