@@ -94,3 +94,13 @@ def test_like_counts_fold_their_log(spark, data_dir, duck, monkeypatch):
     assert os.path.isdir(f"{work}/folded/batch=3")
     counts = likes.current_counts(spark, work)
     assert _sorted(counts.collect()) == _sorted(duck("odd").execute(metrics.STREAM_NUM_LIKES_SQL).fetchall())
+
+
+def test_hourly_counts_over_several_arrivals(spark, data_dir, duck):
+    tables = {"user_changes": 4, "question_changes": 4, "reply_changes": 4}
+    root = split_copy(data_dir, tables)
+    for table, parts in tables.items():
+        deliver(data_dir, root, table, parts, parts)
+    got = hourly.hourly_counts(spark, hourly.run_hourly_counts(spark, root))
+    assert _sorted(got.select("table_name", "hour_start", "num_changes").collect()) == _sorted(
+        duck("odd").execute(hourly.STREAM_CHANGES_PER_HOUR_SQL).fetchall())
