@@ -388,13 +388,20 @@ def co_liked_questions(forum: Forum, min_common: int = 3, max_likes_per_user: in
 
     An ordinary user likes at most ``max_likes_per_user`` distinct questions;
     busier users are left out entirely, which bounds the pairs any one user
-    contributes. Pairs are counted with a map-side partial aggregation.
+    contributes. Questions with fewer than ``min_common`` ordinary likers are
+    dropped before pairing, and pairs are counted with a map-side partial
+    aggregation.
     """
     likes = having_key(counted_likes(forum), "question_id", forum.questions)
     distinct = likes.select("user_id", "question_id").distinct()
     per_user = distinct.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     ordinary_ids = per_user.filter(F.col("_n") <= max_likes_per_user).select(F.col("user_id").alias("_u"))
     ordinary = distinct.join(ordinary_ids, distinct["user_id"] == ordinary_ids["_u"], "left_semi")
+    # A question liked by fewer than min_common ordinary users is in no
+    # qualifying pair, so it is dropped before pairing (an exact pruning).
+    liked_enough = (ordinary.groupBy(F.col("question_id").alias("_q")).agg(F.count(F.lit(1)).alias("_k"))
+                    .filter(F.col("_k") >= min_common).select("_q"))
+    ordinary = ordinary.join(liked_enough, ordinary["question_id"] == liked_enough["_q"], "left_semi")
     a = ordinary.select(F.col("user_id").alias("u"), F.col("question_id").alias("q1"))
     b = ordinary.select(F.col("user_id").alias("v"), F.col("question_id").alias("q2"))
     pairs = a.join(b, (a["u"] == b["v"]) & (a["q1"] < b["q2"]), "inner")
