@@ -150,17 +150,31 @@ def test_bulk_load_round_trip(spark, data_dir):
         assert source.table(table).exceptAll(back).count() == 0
 
 
-def test_load_rejects_a_wrong_type(spark, data_dir):
+@pytest.mark.parametrize("damage, table", [
+    (lambda df: df.withColumn("user_id", F.col("user_id").cast("string")), "questions"),
+    (lambda df: df.drop("parent_id"), "replies"),
+])
+def test_load_rejects_a_wrong_type_or_missing_column(spark, data_dir, damage, table):
     folder = tempfile.mkdtemp(prefix="agora-bad-")
-    for table in S.TABLE_SCHEMAS:
-        df = spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet")
-        if table == "questions":
-            df = df.withColumn("user_id", F.col("user_id").cast("string"))
-        df.write.parquet(f"{folder}/{table}.parquet")
-    with pytest.raises(SchemaMismatch, match="questions"):
+    for name in S.TABLE_SCHEMAS:
+        df = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        if name == table:
+            df = damage(df)
+        df.write.parquet(f"{folder}/{name}.parquet")
+    with pytest.raises(SchemaMismatch, match=table):
         writes.load_forum_tables(spark, folder)
 
 
+def test_load_ignores_extra_columns(spark, data_dir):
+    folder = tempfile.mkdtemp(prefix="agora-extra-")
+    for name in S.TABLE_SCHEMAS:
+        df = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        if name == "users":
+            df = df.withColumn("nickname", F.lit("x"))
+        df.write.parquet(f"{folder}/{name}.parquet")
+    assert load_forum(spark, folder).users.columns == ["id", "fname", "lname"]
+
+
 def test_load_reports_counts(spark, data_dir):
     got = {r.table_name: (r.row_count, r.column_count)
            for r in writes.load_forum_tables(spark, f"{data_dir}/odd").collect()}
