@@ -155,6 +155,11 @@ def _all_saves(batches: dict[str, DataFrame]) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def utc_hour(column: str):
+    """The timestamp truncated to its hour in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(column) / 3600) * 3600)
+
+
 def _lag_micros():
     return F.unix_micros("received_at") - F.unix_micros("changed_at")
 
@@ -169,7 +174,7 @@ def late_changes(batches: dict[str, DataFrame], after_seconds: int = LATE_AFTER_
 def changes_per_hour(batches: dict[str, DataFrame], after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Saves received per table and arrival hour, with inserts and late arrivals."""
     saves = _all_saves(batches)
-    hour = F.date_trunc("hour", "received_at").alias("hour_start")
+    hour = utc_hour("received_at").alias("hour_start")
     return saves.groupBy("table_name", hour).agg(
         F.count(F.lit(1)).alias("num_changes"),
         F.count_if(F.col("id").isNull()).alias("num_inserts"),
@@ -180,14 +185,14 @@ def changes_per_hour(batches: dict[str, DataFrame], after_seconds: int = LATE_AF
 def question_saves_by_day(batches: dict[str, DataFrame]) -> DataFrame:
     """Per question and day of making: saves of the question and saves of replies on it.
 
-    Question saves are the distinct saves of the question batch naming the
+    Days are UTC days. Question saves are the distinct saves of the question batch naming the
     question's id (updates; an insert has no id yet); reply saves are the
     distinct saves of the reply batch whose question_id is the question.
     Valid and invalid saves alike, so the counts show load, not effect.
     """
     zero = F.lit(0).cast("bigint")
     one = F.lit(1).cast("bigint")
-    day = F.to_date("changed_at").alias("day")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / 86400).cast("int")).alias("day")
     questions = (distinct_saves(batches["questions"]).filter(F.col("id").isNotNull())
                  .select(F.col("id").alias("question_id"), day, one.alias("question_saves"), zero.alias("reply_saves")))
     replies = (distinct_saves(batches["replies"]).filter(F.col("question_id").isNotNull())

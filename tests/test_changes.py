@@ -180,3 +180,23 @@ def test_load_reports_counts(spark, data_dir):
            for r in writes.load_forum_tables(spark, f"{data_dir}/odd").collect()}
     assert got["users"][1] == 3 and got["replies"][1] == 5 and got["question_likes"][1] == 2
     assert got["question_follows"][0] == spark.read.parquet(f"{data_dir}/odd/question_follows.parquet").count()
+
+
+def test_hours_and_days_are_utc_in_any_session_zone(spark):
+    batches = {
+        "users": user_batch(spark, [(1, None, "a", "b", 0, 40)]),
+        "questions": spark.createDataFrame([(2, 9, "t", None, 1, T0, T0)], S.CHANGE_SCHEMAS["questions"]),
+        "replies": spark.createDataFrame([], S.CHANGE_SCHEMAS["replies"]),
+    }
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        hours = sorted((r.table_name, r.num_changes) for r in changes.changes_per_hour(batches).collect())
+        starts = [r.hour_start for r in changes.changes_per_hour(batches).select(
+            F.date_format("hour_start", "mm").alias("hour_start")).collect()]
+        days = [str(r.day) for r in changes.question_saves_by_day(batches).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert hours == [("questions", 1), ("users", 1)]
+    assert starts == ["30", "30"]  # 12:00 UTC shown at 17:30 in a +05:30 zone
+    assert days == ["2026-03-02"]
