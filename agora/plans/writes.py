@@ -216,4 +216,14 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+LOAD_FORUM_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count, CAST({len(sc.fields)} AS INTEGER) AS column_count FROM {t}"
+    for t, sc in S.TABLE_SCHEMAS.items())
+
+RESET_FORUM_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(0 AS BIGINT) AS row_count" for t in S.TABLE_SCHEMAS)
+
+BULK_LOAD_FORUM_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows_loaded FROM {t}" for t in S.TABLE_SCHEMAS)
+
 __all__ = ["PublishBlocked"]
