@@ -4,8 +4,8 @@
    most ``differ`` for the size band they share. Each set is dealt by hash
    into more than ``differ`` parts, so at least one part must be equal; equal
    parts meet on their hash. No pair is ever missed.
-2. Families. Candidates are gathered by linking each to the least set that it
-   shares a part with (one link per member, not per pair).
+2. Families. Candidates are gathered by linking each to the next set with the
+   same part (one link per member, not per pair).
 3. Tiles. A family is compared in tiles of bounded size. Within a tile sets
    are sorted by size and compared within the band that the similarity allows.
    Each set has a bitmap of hashed n-grams: bits that only one of two has
@@ -122,41 +122,46 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_s
     import pyarrow as pa
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
 
     def describe(batches):
         for batch in batches:
             sets = [shingles(text.as_py(), n) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()),
-                                              pa.array([set_id(x) for x in sets], pa.int64())], ["doc_id", "n_shingles", "node"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), pa.array([len(x) for x in sets], pa.int64()),
+                                              pa.array([set_id(x) for x in sets], pa.int64())], ["doc_id", "digest", "n_shingles", "node"])
 
-    def new_sets(batches, size):
-        """Texts with their sets, in slices; of equal sets in a task only the first."""
+    def give_keys(batches):
+        """The part keys of each set, once in a task."""
         seen = set()
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                found = shingles(text.as_py(), n)
-                node = set_id(found)
-                if node is not None and node not in seen:
-                    seen.add(node)
-                    rows.append((node, found, text))
-                if len(rows) == size:
-                    yield rows
-                    rows = []
-            if rows:
-                yield rows
-
-    def give_keys(batches):
-        for rows in new_sets(batches, 1000):
-            keys = [part_keys(found, percent) for _, found, _ in rows]
-            nodes = np.repeat(np.array([node for node, _, _ in rows], np.int64), [len(x) for x in keys])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(nodes)], ["key", "node"])
+            for start in range(0, batch.num_rows, 1000):
+                found = {}
+                for text in batch.column("text").slice(start, 1000):
+                    own = shingles(text.as_py(), n)
+                    node = set_id(own)
+                    if node is not None and node not in seen:
+                        seen.add(node)
+                        found[node] = part_keys(own, percent)
+                nodes = np.repeat(np.array(list(found), np.int64), [len(keys) for keys in found.values()])
+                keys = np.concatenate([*found.values(), np.empty(0, np.uint64)]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(nodes)], ["key", "node"])
+
+    def link_neighbours(batches):
+        """Of rows sorted by key, links between sets that follow each other under one key."""
+        last = np.zeros((2, 0), np.int64)
+        for batch in batches:
+            rows = np.concatenate([last, np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])], axis=1)
+            last = rows[:, -1:]
+            meet = np.flatnonzero((rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1]))
+            pairs = np.unique(np.sort(np.stack([rows[1, meet], rows[1, meet + 1]]), axis=0), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    def give_texts(batches):
-        for rows in new_sets(batches, 1000):
-            yield pa.RecordBatch.from_arrays([pa.array([node for node, _, _ in rows], pa.int64()),
-                                              pa.array([text.as_py() for _, _, text in rows], pa.string())], ["node", "text"])
+    def drop_copies(batches):
+        seen = set()
+        for batch in batches:
+            places = list(zip(*(batch.column(name).to_pylist() for name in ("node", "i", "j"))))
+            new = [place not in seen and not seen.add(place) for place in places]
+            yield batch.filter(pa.array(new, pa.bool_()))
 
     def compare(tile: pa.Table) -> pa.Table:
         sets = {}
@@ -167,18 +172,18 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_s
         links = forest([sets[node] for node in nodes], percent)
         return pa.table({"a": pa.array([nodes[i] for i, _ in links], pa.int64()), "b": pa.array([nodes[j] for _, j in links], pa.int64())})
 
-    described = materialize(texts.mapInArrow(describe, f"doc_id {kind}, n_shingles long, node long"), "sets")
-    keys = texts.mapInArrow(give_keys, "key long, node long").repartition("key")
-    shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    meetings = keys.join(shared.hint("shuffle_hash"), "key").where("node > least").select("node", "least").distinct()
-    members = connected_components(meetings)
+    described = materialize(texts.mapInArrow(describe, f"doc_id {kind}, digest long, n_shingles long, node long"), "sets")
+    keys = texts.select("text").mapInArrow(give_keys, "key long, node long").repartition("key").sortWithinPartitions("key", "node")
+    members = connected_components(keys.mapInArrow(link_neighbours, "a long, b long"))
     members = members.union(members.select("root", "root").distinct()).toDF("node", "family")
-    sizes = described.groupBy("node").agg(F.first("n_shingles").alias("size"))
-    weights = members.join(sizes, "node").groupBy("family").agg(F.ceil(F.sum("size") / tile_shingles).cast("int").alias("chunks"))
+    sizes = described.groupBy("node").agg(F.min("n_shingles").alias("size"), F.min("digest").alias("digest"))
+    members = materialize(members.join(sizes, "node"), "families")
+    weights = members.groupBy("family").agg(F.ceil(F.sum("size") / tile_shingles).cast("int").alias("chunks"))
     own, other = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"), F.explode(F.expr("sequence(0, chunks - 1)"))
-    tiled = members.join(weights, "family").select("node", "family", own.alias("own"), other.alias("other"))
-    tiled = tiled.select("node", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    links = texts.mapInArrow(give_texts, "node long, text string").join(tiled, "node").groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
+    tiled = members.join(weights, "family").select("node", "digest", "family", own.alias("own"), other.alias("other"))
+    tiled = tiled.select("node", "digest", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    placed = texts.select("digest", "text").join(tiled, "digest").select("node", "family", "i", "j", "text")
+    links = placed.mapInArrow(drop_copies, placed.schema).groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
     found = connected_components(links)
     grouped = described.join(found, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root", "node")
     least = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
