@@ -182,7 +182,7 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_s
     own, other = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"), F.explode(F.expr("sequence(0, chunks - 1)"))
     tiled = members.join(weights, "family").select("node", "digest", "family", own.alias("own"), other.alias("other"))
     tiled = tiled.select("node", "digest", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    placed = texts.select("digest", "text").join(tiled, "digest").select("node", "family", "i", "j", "text")
+    placed = texts.select("digest", "text").join(tiled.hint("shuffle_hash"), "digest").select("node", "family", "i", "j", "text")
     links = placed.mapInArrow(drop_copies, placed.schema).groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
     found = connected_components(links)
     grouped = described.join(found, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root", "node")
