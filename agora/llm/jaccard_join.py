@@ -4,12 +4,13 @@
    most ``differ`` for the size band they share. Each set is dealt by hash
    into more than ``differ`` parts, so at least one part must be equal; equal
    parts meet on their hash. No pair is ever missed.
-2. Families. Candidates are gathered by linking each to the next set with the
-   same part (one link per member, not per pair).
+2. Families. Of the sets that share a part, those are linked whose sizes and
+   bitmaps of hashed n-grams let them be similar: bits that only one of two
+   has bound their overlap from above. A part that thousands of sets share
+   links them all. Links form forests (one per member, not per pair).
 3. Tiles. A family is compared in tiles of bounded size. Within a tile sets
    are sorted by size and compared within the band that the similarity allows.
-   Each set has a bitmap of hashed n-grams: bits that only one of two has
-   bound their overlap from above. Pairs that pass are intersected exactly.
+   Wider bitmaps bound each overlap; pairs that pass are intersected exactly.
    A tile returns a spanning forest of its links, never all pairs.
 
 Equal sets are one node throughout, so exact copies cost nothing. Nodes are
@@ -19,6 +20,8 @@ would be taken for equal.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +89,52 @@ def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
+def bitmap(found: np.ndarray) -> bytes:
+    """1024 bits, set where an n-gram's hash falls."""
+    bits = np.zeros(1024, bool)
+    bits[(found % np.uint64(1024)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def groups_of(batches, most: int):
+    """Nodes, sizes and bitmaps of each run of rows with one key; runs over ``most`` rows in overlapping pieces."""
+    parts, last = [], None
+    for batch in batches:
+        keys, nodes, sizes = (batch.column(i).to_numpy() for i in range(3))
+        maps = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint64).reshape(len(keys), -1)
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else []
+        for start, end in zip(starts, [*starts[1:], len(keys)]):
+            if parts and keys[start] != last:
+                yield tuple(map(np.concatenate, zip(*parts)))
+                parts = []
+            parts.append((nodes[start:end], sizes[start:end], maps[start:end]))
+            last = keys[start]
+            if sum(len(part[0]) for part in parts) >= most:
+                whole = tuple(map(np.concatenate, zip(*parts)))
+                yield whole
+                parts = [tuple(column[-1:] for column in whole)]
+    if parts:
+        yield tuple(map(np.concatenate, zip(*parts)))
+
+
+def likely_forest(sizes: np.ndarray, maps: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets (ascending by size) which sizes and bitmaps let be similar."""
+    group, links = np.arange(len(sizes)), []
+    for i in range(len(sizes) - 1):
+        last = np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")
+        others = i + 1 + np.flatnonzero(group[i + 1:last] != group[i])
+        if not len(others):
+            continue
+        only_i = np.bitwise_count(maps[i] & ~maps[others]).sum(axis=1, dtype=np.int64)
+        only_j = np.bitwise_count(maps[others] & ~maps[i]).sum(axis=1, dtype=np.int64)
+        least = -(-percent * (sizes[i] + sizes[others]) // (100 + percent))
+        for j in others[np.minimum(sizes[i] - only_i, sizes[others] - only_j) >= least]:
+            if group[i] != group[j]:
+                links.append((i, int(j)))
+                group[group == group[j]] = group[i]
+    return links
+
+
 def forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between positions in ``sets`` (ascending by size) that join exactly the sets that similar pairs connect."""
     sizes = np.array([len(found) for found in sets])
@@ -111,7 +160,8 @@ def forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_shingles: int = 2_000_000) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_shingles: int = 2_000_000,
+                          most_compared: int = 4096) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``: the least ``doc_id`` that similar pairs lead to, a row per document.
 
     Documents are linked if 100 * shared n-grams >= ``percent`` * n-grams of
@@ -128,7 +178,8 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_s
         for batch in batches:
             sets = [shingles(text.as_py(), n) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), pa.array([len(x) for x in sets], pa.int64()),
-                                              pa.array([set_id(x) for x in sets], pa.int64())], ["doc_id", "digest", "n_shingles", "node"])
+                                              pa.array([set_id(x) for x in sets], pa.int64()), pa.array([bitmap(x) for x in sets], pa.binary())],
+                                             ["doc_id", "digest", "n_shingles", "node", "bitmap"])
 
     def give_keys(batches):
         """The part keys of each set, once in a task."""
@@ -146,15 +197,29 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_s
                 keys = np.concatenate([*found.values(), np.empty(0, np.uint64)]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(nodes)], ["key", "node"])
 
-    def link_neighbours(batches):
-        """Of rows sorted by key, links between sets that follow each other under one key."""
-        last = np.zeros((2, 0), np.int64)
-        for batch in batches:
-            rows = np.concatenate([last, np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])], axis=1)
-            last = rows[:, -1:]
-            meet = np.flatnonzero((rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1]))
-            pairs = np.unique(np.sort(np.stack([rows[1, meet], rows[1, meet + 1]]), axis=0), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+    def keep_shared(batches):
+        """Of rows sorted by key and node, those whose key more than one node has."""
+        rest = np.zeros((2, 0), np.int64)
+        for batch in itertools.chain(batches, [None]):
+            rows = rest if batch is None else np.concatenate([rest, np.stack([batch.column(i).to_numpy() for i in (0, 1)])], axis=1)
+            done = rows.shape[1] if batch is None or not rows.size else np.searchsorted(rows[0], rows[0, -1])
+            rest, rows = rows[:, done:], rows[:, :done]
+            rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))[:rows.shape[1]]]
+            _, at, counts = np.unique(rows[0], return_inverse=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(row) for row in rows[:, counts[at] > 1]], ["key", "node"])
+
+    def link_alike(batches):
+        """Of rows sorted by key, links that join the nodes of a key whose bitmaps let them be similar."""
+        for key_rows in groups_of(batches, most_compared):
+            nodes, sizes, maps = key_rows
+            order = np.argsort(sizes, kind="stable")
+            if len(nodes) >= most_compared:
+                links = [(i, i + 1) for i in range(len(nodes) - 1)]
+            else:
+                links = likely_forest(sizes[order], maps[order], percent)
+            if links:
+                ends = nodes[order][np.array(links)]
+                yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
     def drop_copies(batches):
         seen = set()
@@ -172,12 +237,14 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_s
         links = forest([sets[node] for node in nodes], percent)
         return pa.table({"a": pa.array([nodes[i] for i, _ in links], pa.int64()), "b": pa.array([nodes[j] for _, j in links], pa.int64())})
 
-    described = materialize(texts.mapInArrow(describe, f"doc_id {kind}, digest long, n_shingles long, node long"), "sets")
+    described = materialize(texts.mapInArrow(describe, f"doc_id {kind}, digest long, n_shingles long, node long, bitmap binary"), "sets")
     keys = texts.select("text").mapInArrow(give_keys, "key long, node long").repartition("key").sortWithinPartitions("key", "node")
-    members = connected_components(keys.mapInArrow(link_neighbours, "a long, b long"))
+    sizes = described.where("node is not null").groupBy("node").agg(F.min("n_shingles").alias("size"), F.min("digest").alias("digest"), F.first("bitmap").alias("bitmap"))
+    meeting = keys.mapInArrow(keep_shared, "key long, node long").join(sizes.select("node", "size", "bitmap").hint("shuffle_hash"), "node")
+    meeting = meeting.select("key", "node", "size", "bitmap").repartition("key").sortWithinPartitions("key")
+    members = connected_components(meeting.mapInArrow(link_alike, "a long, b long"))
     members = members.union(members.select("root", "root").distinct()).toDF("node", "family")
-    sizes = described.groupBy("node").agg(F.min("n_shingles").alias("size"), F.min("digest").alias("digest"))
-    members = materialize(members.join(sizes, "node"), "families")
+    members = materialize(members.join(sizes.drop("bitmap"), "node"), "families")
     weights = members.groupBy("family").agg(F.ceil(F.sum("size") / tile_shingles).cast("int").alias("chunks"))
     own, other = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"), F.explode(F.expr("sequence(0, chunks - 1)"))
     tiled = members.join(weights, "family").select("node", "digest", "family", own.alias("own"), other.alias("other"))
@@ -185,7 +252,7 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_s
     placed = texts.select("digest", "text").join(tiled.hint("shuffle_hash"), "digest").select("node", "family", "i", "j", "text")
     links = placed.mapInArrow(drop_copies, placed.schema).groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
     found = connected_components(links)
-    grouped = described.join(found, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root", "node")
+    grouped = described.drop("bitmap", "digest").join(found, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root", "node")
     least = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
