@@ -160,7 +160,7 @@ def forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_shingles: int = 2_000_000,
+def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_shingles: int = 8_000_000,
                           most_compared: int = 4096) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``: the least ``doc_id`` that similar pairs lead to, a row per document.
 
