@@ -82,10 +82,10 @@ CHECK_PRIMARY_KEY_SQL = " UNION ALL ".join(
 def orphan_counts(forum: Forum, only: list[str] | None = None) -> DataFrame:
     """(table_name, column_name, parent_table, orphan_rows, orphan_values) per foreign key.
 
-    All eight keys by default; with ``only``, the keys of those child tables.
+    All eight keys by default; with ``only``, the keys that start in or point at those tables.
     """
     chosen = _chosen(only)
-    declared = [fk for fk in S.FOREIGN_KEYS if fk[0] in chosen]
+    declared = [fk for fk in S.FOREIGN_KEYS if fk[0] in chosen or fk[2] in chosen]
     found = []
     for parent in ("users", "questions", "replies"):
         keys = [(t, c) for t, c, p in declared if p == parent]

@@ -29,43 +29,23 @@ def counted_follows(forum: Forum) -> DataFrame:
     return having_key(forum.question_follows, "user_id", forum.users)
 
 
-# Largest top-k whose winning ids are handed to the scan as a literal list.
-PUSHED_WINNERS_LIMIT = 10_000
-
-
-def winners_frame(ranked: DataFrame, key: str, n: int) -> tuple[DataFrame, list | None]:
-    """The top ``n`` rows of ``ranked`` and, for a small ``n``, their keys as a list.
-
-    The ranking is a (key, count) table, so the ``n`` winners are at most
-    ``n`` short rows. Reading them once lets the entity table be filtered
-    with ``key IN (...)``, a predicate the Parquet scan pushes down and
-    checks against row-group statistics, so fetching the winners' text does
-    not read every row of a large table. Above ``PUSHED_WINNERS_LIMIT`` (or
-    with no limit) the winners are joined instead.
-    """
-    if n < 0:
-        return ranked, None
-    top = ranked.limit(n)
-    if n > PUSHED_WINNERS_LIMIT:
-        return top, None
-    rows = top.collect()
-    spark = ranked.sparkSession
-    return spark.createDataFrame(rows, ranked.schema), [r[key] for r in rows]
+def first_rows(ranked: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows; all of them if ``n`` is negative."""
+    return ranked if n < 0 else ranked.limit(n)
 
 
 def _top_questions(forum: Forum, counts: DataFrame, name: str, n: int,
                    columns: list[str] | None = None) -> DataFrame:
     """The ``n`` existing questions with the highest ``name``, ties by lower id.
 
-    The ranking runs on (question_id, count) pairs only; question text is
-    read for the ``n`` winners. A negative ``n`` means no limit.
+    The ranking runs on (question_id, count) pairs only. The planner knows
+    that ``n`` winners are few, so it sends them to the question scan and
+    question text isn't shuffled. A negative ``n`` means no limit.
     """
     columns = columns or QUESTION_COLUMNS
     q = forum.questions
     present = having_key(counts, "question_id", q)
-    ranked, keys = winners_frame(present.orderBy(F.desc(name), F.asc("question_id")), "question_id", n)
-    if keys is not None:
-        q = q.filter(F.col("id").isin(keys))
+    ranked = first_rows(present.orderBy(F.desc(name), F.asc("question_id")), n)
     joined = q.join(ranked, q["id"] == ranked["question_id"], "inner")
     return joined.select(*[q[c] for c in columns], ranked[name]).orderBy(F.desc(name), F.asc("id"))
 
@@ -366,9 +346,7 @@ def most_active_repliers(forum: Forum, n: int = 10) -> DataFrame:
     """The ``n`` existing users who wrote the most replies, ties by lower id."""
     u = forum.users
     counts = having_key(count_by(forum.replies, "user_id", "num_replies"), "user_id", u)
-    ranked, keys = winners_frame(counts.orderBy(F.desc("num_replies"), F.asc("user_id")), "user_id", n)
-    if keys is not None:
-        u = u.filter(F.col("id").isin(keys))
+    ranked = first_rows(counts.orderBy(F.desc("num_replies"), F.asc("user_id")), n)
     joined = u.join(ranked, u["id"] == ranked["user_id"], "inner")
     return joined.select(u["id"], u["fname"], u["lname"], ranked["num_replies"]).orderBy(
         F.desc("num_replies"), F.asc("id"))

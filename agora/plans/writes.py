@@ -76,7 +76,12 @@ def reset_tables(store: SnapshotStore) -> DataFrame:
 
 
 def reset_forum_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Empty all five tables of a store opened on ``root`` and read their counts back."""
+    """Empty all five tables of a store opened on ``root`` and read their counts back.
+
+    The stored tables are opened first: a missing one, or one without its
+    declared columns and types, fails before anything changes.
+    """
+    load_forum(spark, root)
     return reset_tables(open_store(spark, root))
 
 

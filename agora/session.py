@@ -25,12 +25,18 @@ SCALE_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "agora",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "agora",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the forum jobs are planned for."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """A session with the settings the jobs are planned for.
+
+    Master and shuffle partitions stay as submitted unless given here.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master is not None:
+        builder = builder.master(master)
     settings = dict(SCALE_SETTINGS)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra or {})
     for key, value in settings.items():
         builder = builder.config(key, value)

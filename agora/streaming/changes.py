@@ -61,11 +61,6 @@ def _batch_of(path: str) -> int:
     return int(found.group(1)) if found else -1
 
 
-# Largest id of each full version, by path: a full version never changes,
-# so its id column is scanned once, not once per micro-batch.
-_LARGEST_ID: dict[str, int] = {}
-
-
 def _raw_base(store: SnapshotStore, table: str) -> tuple[DataFrame, str]:
     path = store.path_of(table)
     return store.spark.read.schema(state_schema(table)).parquet(path), path
@@ -79,11 +74,10 @@ def _base(store: SnapshotStore, table: str) -> tuple[DataFrame, int]:
 
 def _largest_id(store: SnapshotStore, table: str) -> int:
     base, path = _raw_base(store, table)
-    if path not in _LARGEST_ID:
-        _LARGEST_ID[path] = int(base.agg(F.max("id")).collect()[0][0] or 0)
+    largest = int(base.agg(F.max("id")).collect()[0][0] or 0)
     log = _log(store, table, _batch_of(path))
     logged = int(log.agg(F.max("id")).collect()[0][0] or 0) if log is not None else 0
-    return max(_LARGEST_ID[path], logged)
+    return max(largest, logged)
 
 
 def _inserted_seqs(store: SnapshotStore, table: str) -> DataFrame:

@@ -32,16 +32,16 @@ LOG_SCHEMA = T.StructType([
 
 
 def _saves_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The saves of all tables. Each has a watermark of its own, so a table that arrives
+    faster than the others doesn't make their changes late."""
     parts = [change_stream(spark, root, t).select(F.lit(t).alias("table_name"), "seq", "changed_at")
-             for t in S.ENTITY_TABLES]
+             .withWatermark("changed_at", LATENESS) for t in S.ENTITY_TABLES]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def run_hourly_counts(spark: SparkSession, root: str, work: str | None = None) -> str:
     work = work or work_folder(spark, "stream-hourly")
-    saves = (_saves_stream(spark, root)
-             .withWatermark("changed_at", LATENESS)
-             .dropDuplicates(["table_name", "seq", "changed_at"]))
+    saves = _saves_stream(spark, root).dropDuplicates(["table_name", "seq", "changed_at"])
     counts = saves.groupBy("table_name", F.window("changed_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("num_changes"), F.max("changed_at").alias("latest_change"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agora.functions.keys import having_key
-from agora.operators.metrics import winners_frame
+from agora.operators.metrics import first_rows
 from agora.session import work_folder
 from agora.sources import schemas as S
 from agora.sources.forum import load_forum
@@ -83,9 +83,8 @@ def run_like_counts(spark: SparkSession, root: str, work: str | None = None, top
         last = prior.agg(F.max("batch")).collect()[0][0]
         before = prior.filter(F.col("batch") == last).select(F.col("id").alias("question_id"), "num_likes")
         pool = changed.unionByName(before).groupBy("question_id").agg(F.max("num_likes").alias("num_likes"))
-        best, keys = winners_frame(pool.orderBy(F.desc("num_likes"), F.asc("question_id")), "question_id", top)
-        wanted = questions.filter(F.col("id").isin(keys)) if keys is not None else questions
-        q = wanted.select(*[F.col(c).alias(f"_q_{c}") for c in ["id", "title", "body", "user_id"]])
+        best = first_rows(pool.orderBy(F.desc("num_likes"), F.asc("question_id")), top)
+        q = questions.select(*[F.col(c).alias(f"_q_{c}") for c in ["id", "title", "body", "user_id"]])
         ranked = best.join(q, best["question_id"] == q["_q_id"], "inner").select(
             *[F.col(f"_q_{c}").alias(c) for c in ["id", "title", "body", "user_id"]], "num_likes")
         ranked.write.mode("overwrite").parquet(f"{work}/top/batch={batch_id}")

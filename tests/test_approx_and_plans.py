@@ -90,10 +90,15 @@ def test_top_k_is_not_a_full_sort(forum):
     assert "TakeOrderedAndProject" in text
 
 
-def test_top_k_reads_only_the_winners_text(forum):
+def test_top_k_does_not_shuffle_question_text(forum):
     text = plan(metrics.most_liked(forum))
-    assert "PushedFilters: [In(id, [" in text
-    assert "question_likes" not in text
+    assert "BroadcastHashJoin" in text
+    shuffled = [line for line in text.splitlines() if "Exchange hashpartitioning" in line or "Exchange rangepartitioning" in line]
+    assert not any("body" in line for line in shuffled)
+
+
+def test_sql_filters_reach_the_scan(forum):
+    assert "EqualTo(id,5)" in plan(finders.where_sql(forum.users, "id = 5"))
 
 
 def test_per_author_top_three_limits_before_the_shuffle(forum):

@@ -104,3 +104,11 @@ def test_hourly_counts_over_several_arrivals(spark, data_dir, duck):
     got = hourly.hourly_counts(spark, hourly.run_hourly_counts(spark, root))
     assert _sorted(got.select("table_name", "hour_start", "num_changes").collect()) == _sorted(
         duck("odd").execute(hourly.STREAM_CHANGES_PER_HOUR_SQL).fetchall())
+
+
+def test_a_slower_table_loses_no_hourly_counts(spark, data_dir, duck):
+    root = split_copy(data_dir, {"reply_changes": 6})
+    deliver(data_dir, root, "reply_changes", 6, 6)
+    got = hourly.hourly_counts(spark, hourly.run_hourly_counts(spark, root))
+    assert _sorted(got.select("table_name", "hour_start", "num_changes").collect()) == _sorted(
+        duck("odd").execute(hourly.STREAM_CHANGES_PER_HOUR_SQL).fetchall())
