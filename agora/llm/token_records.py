@@ -57,24 +57,40 @@ def open_store(folder: str):
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    The tokenizer must drop white space and never join characters across it;
-    then a text's ids are those of its words in order. ``most_words`` bounds
-    the table of words that is kept.
+    The tokenizer must drop white space and letter case, never join characters
+    across white space, and keep letters apart from a following comma or full
+    stop; then a text's ids are those of its words in order. Words of plain
+    letters need no normalizing and go straight to the tokenizer's model.
+    ``most_words`` bounds the table of words that is kept.
     """
 
     def __init__(self, tokenizer: str, kind: str, most_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
         self.kind, self.most_words, self.known = kind, most_words, {}
 
+    def learn(self, words: set[str]) -> None:
+        plain, other = {}, [",", "."]
+        for word in words:
+            stem = word[:-1] if word[-1:] in (",", ".") else word
+            if stem.isascii() and stem.isalpha():
+                plain.setdefault(stem.lower(), []).append(word)
+            else:
+                other.append(word)
+        for word, encoded in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.known[word] = np.array(encoded.ids, self.kind).tobytes()
+        for stem, forms in plain.items():
+            ids = np.array([token.id for token in self.model.tokenize(stem)], self.kind).tobytes()
+            for word in forms:
+                self.known[word] = ids + self.known[word[-1]] if word[-1] in ",." else ids
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [SPACES.split(text) for text in texts]
         if len(self.known) > self.most_words:
             self.known = {}
-        new = list(set().union(*split) - self.known.keys())
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, self.kind).tobytes()
+        self.learn(set().union(*split) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
