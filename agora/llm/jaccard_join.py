@@ -1,12 +1,11 @@
 """Near-duplicate documents: an exact Jaccard join on sets of word n-grams.
 
-1. Candidates. Two sets that reach the similarity differ in few n-grams, at
-   most ``differ`` for the size band they share. Each set is dealt by hash
-   into more than ``differ`` parts, so at least one part must be equal; equal
-   parts meet on their hash. No pair is ever missed.
-2. Families. Of the sets that share a part, those are linked whose sizes and
+1. Candidates. The least n-grams of a set under random orders form keys of
+   five. Two sets that reach the similarity share a key but for one chance in
+   10**12, whatever their size.
+2. Families. Of the sets that share a key, those are linked whose sizes and
    bitmaps of hashed n-grams let them be similar: bits that only one of two
-   has bound their overlap from above. A part that thousands of sets share
+   has bound their overlap from above. A key that thousands of sets share
    links them all. Links form forests (one per member, not per pair).
 3. Tiles. A family is compared in tiles of bounded size. Within a tile sets
    are sorted by size and compared within the band that the similarity allows.
@@ -21,6 +20,7 @@ would be taken for equal.
 from __future__ import annotations
 
 import itertools
+import math
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -49,84 +49,101 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     joined = np.full(len(words) - span + 1, span, np.uint64)
     for i in range(span):
         joined = joined * np.uint64(0x9E3779B97F4A7C15) + hashes[i:len(words) - span + 1 + i]
-    return np.unique(scramble(joined))
+    ordered = np.sort(scramble(joined))
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
 
 def set_id(found: np.ndarray) -> int | None:
     return int(scramble(found + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)) if found.size else None
 
 
-def band_tops(size: int, percent: int) -> list[int]:
-    """The largest set size of each band in which a set of ``size`` can find a partner: its own, and the next if near enough."""
-    low = 1
-    while (following := low * 100 // percent + 1) <= size:
-        low = following
-    beyond = following * 100 // percent
-    return [following - 1] + [beyond] * (100 * size >= percent * following)
+def least_keys(found: np.ndarray, percent: int, rows: int = 5, miss: float = 1e-12) -> np.ndarray:
+    """Hashes of ``rows`` least n-grams each. Two sets of ``percent`` similarity share none with a chance of ``miss``."""
+    count = math.ceil(math.log(miss) / math.log1p(-(min(percent, 99) / 100) ** rows))
+    if not found.size:
+        return np.empty(0, np.uint64)
+    factors = scramble(np.arange(1, 2 * count * rows + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1, 1)
+    short = (found >> np.uint64(32)).astype(np.uint32)
+    least = np.full(count * rows, 2**32 - 1, np.uint32)
+    for start in range(0, len(short), 512):
+        order = short[start:start + 512] * (factors[0] | np.uint32(1))
+        order += factors[1]
+        np.minimum(least, order.min(axis=1), out=least)
+    keys = np.arange(count, dtype=np.uint64)
+    for column in least.reshape(count, rows).T:
+        keys = scramble(keys * np.uint64(0x9E3779B97F4A7C15) + column)
+    return keys
 
 
-def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the set's parts, for each size band. Sets of at least ``percent`` similarity share one, unless they are equal.
+def bitmap(found: np.ndarray) -> bytes:
+    """Bits set where an n-gram's hash falls: at least two for each n-gram, from 1024 up to 65536."""
+    width = 1 << min(max((2 * len(found) - 1).bit_length(), 10), 16)
+    bits = np.zeros(width, bool)
+    bits[(found % np.uint64(width)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
 
-    Empty parts tell nothing, so there are ``spare`` parts more than can
-    differ. A set with more empty parts than that also gives its least
-    n-grams: of two such sets that are similar, one of these is in both.
-    """
-    keys = []
-    for top in band_tops(len(found), percent):
-        differ = 2 * top * (100 - percent) // (100 + percent)
-        if not differ:
-            continue
-        spare = 3 + differ // 25
-        parts = differ + 1 + spare
-        part = ((found >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
-        sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, part, scramble(found))
-        filled = np.flatnonzero(np.bincount(part, minlength=parts))
-        keys.append(scramble(sums[filled] + scramble(filled.astype(np.uint64) + np.uint64(top << 24))))
-        if parts - len(filled) > spare:
-            keys.append(scramble(found[:len(found) - -(-len(found) * percent // 100) + 1] ^ np.uint64(top)))
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
+def fold(bits: bytes, width: int) -> np.ndarray:
+    """The bitmap as it would be with ``width`` bytes."""
+    return np.bitwise_or.reduce(np.frombuffer(bits, np.uint64).reshape(-1, width // 8), axis=0)
 
-def bitmap(found: np.ndarray) -> bytes:
-    """1024 bits, set where an n-gram's hash falls."""
-    bits = np.zeros(1024, bool)
-    bits[(found % np.uint64(1024)).astype(np.int64)] = True
-    return np.packbits(bits).tobytes()
+
+def shared_keys(batches, most: int, held: int = 1 << 20):
+    """Of keys and nodes sorted by both, those whose key several nodes have, once for each set of nodes.
+
+    The new key stands for the set of nodes. A key of over ``held`` nodes goes
+    out in pieces that overlap by ``most`` nodes.
+    """
+    rest = np.zeros((2, 0), np.int64)
+    for batch in itertools.chain(batches, [None]):
+        rows = rest if batch is None else np.concatenate([rest, np.stack([batch.column(i).to_numpy() for i in (0, 1)])], axis=1)
+        rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))[:rows.shape[1]]]
+        done = rows.shape[1] if batch is None or not rows.size else np.searchsorted(rows[0], rows[0, -1])
+        rest, rows = (rows[:, -most:], rows) if not done and rows.shape[1] > held else (rows[:, done:], rows[:, :done])
+        if not rows.size:
+            continue
+        starts = np.flatnonzero(np.append(True, rows[0, 1:] != rows[0, :-1]))
+        counts = np.diff(np.append(starts, rows.shape[1]))
+        together = np.add.reduceat(scramble(rows[1].view(np.uint64)), starts).view(np.int64)
+        first = np.zeros(len(starts), bool)
+        first[np.unique(together, return_index=True)[1]] = True
+        kept = np.repeat(first & (counts > 1), counts)
+        yield np.repeat(together, counts)[kept], rows[1, kept]
 
 
 def groups_of(batches, most: int):
-    """Nodes, sizes and bitmaps of each run of rows with one key; runs over ``most`` rows in overlapping pieces."""
-    parts, last = [], None
+    """Nodes, sizes and bitmaps of each run of rows with one key. A run of over ``most`` rows may come in pieces, which
+    overlap and have at least ``most`` rows each."""
+    rows, last = [], None
     for batch in batches:
-        keys, nodes, sizes = (batch.column(i).to_numpy() for i in range(3))
-        maps = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint64).reshape(len(keys), -1)
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else []
-        for start, end in zip(starts, [*starts[1:], len(keys)]):
-            if parts and keys[start] != last:
-                yield tuple(map(np.concatenate, zip(*parts)))
-                parts = []
-            parts.append((nodes[start:end], sizes[start:end], maps[start:end]))
-            last = keys[start]
-            if sum(len(part[0]) for part in parts) >= most:
-                whole = tuple(map(np.concatenate, zip(*parts)))
-                yield whole
-                parts = [tuple(column[-1:] for column in whole)]
-    if parts:
-        yield tuple(map(np.concatenate, zip(*parts)))
-
-
-def likely_forest(sizes: np.ndarray, maps: np.ndarray, percent: int) -> list[tuple[int, int]]:
+        for key, *row in zip(*(batch.column(i).to_pylist() for i in range(4))):
+            if rows and key != last:
+                yield rows
+                rows = []
+            elif len(rows) == 2 * most:
+                yield rows
+                rows = rows[-most:]
+            rows.append(row)
+            last = key
+    if rows:
+        yield rows
+
+
+def likely_forest(sizes: np.ndarray, maps: list[bytes], percent: int) -> list[tuple[int, int]]:
     """Links that join all sets (ascending by size) which sizes and bitmaps let be similar."""
     group, links = np.arange(len(sizes)), []
+    ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")
+    folded, at, width = None, 0, 0
     for i in range(len(sizes) - 1):
-        last = np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")
-        others = i + 1 + np.flatnonzero(group[i + 1:last] != group[i])
+        if len(maps[i]) != width:
+            at, width = i, len(maps[i])
+            reach = ends[np.searchsorted([len(bits) for bits in maps], width, side="right") - 1]
+            folded = np.stack([fold(bits, width) for bits in maps[i:reach]])
+        others = i + 1 + np.flatnonzero(group[i + 1:ends[i]] != group[i])
         if not len(others):
             continue
-        only_i = np.bitwise_count(maps[i] & ~maps[others]).sum(axis=1, dtype=np.int64)
-        only_j = np.bitwise_count(maps[others] & ~maps[i]).sum(axis=1, dtype=np.int64)
+        only_i = np.bitwise_count(folded[i - at] & ~folded[others - at]).sum(axis=1, dtype=np.int64)
+        only_j = np.bitwise_count(folded[others - at] & ~folded[i - at]).sum(axis=1, dtype=np.int64)
         least = -(-percent * (sizes[i] + sizes[others]) // (100 + percent))
         for j in others[np.minimum(sizes[i] - only_i, sizes[others] - only_j) >= least]:
             if group[i] != group[j]:
@@ -175,50 +192,34 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_s
     texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
 
     def describe(batches):
-        for batch in batches:
-            sets = [shingles(text.as_py(), n) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), pa.array([len(x) for x in sets], pa.int64()),
-                                              pa.array([set_id(x) for x in sets], pa.int64()), pa.array([bitmap(x) for x in sets], pa.binary())],
-                                             ["doc_id", "digest", "n_shingles", "node", "bitmap"])
-
-    def give_keys(batches):
-        """The part keys of each set, once in a task."""
+        """Each text's set; its bitmap and keys where a task meets the set first."""
         seen = set()
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                found = {}
-                for text in batch.column("text").slice(start, 1000):
-                    own = shingles(text.as_py(), n)
-                    node = set_id(own)
-                    if node is not None and node not in seen:
-                        seen.add(node)
-                        found[node] = part_keys(own, percent)
-                nodes = np.repeat(np.array(list(found), np.int64), [len(keys) for keys in found.values()])
-                keys = np.concatenate([*found.values(), np.empty(0, np.uint64)]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(nodes)], ["key", "node"])
+            rows = []
+            for text in batch.column("text"):
+                found = shingles(text.as_py(), n)
+                node = set_id(found)
+                new = node is not None and node not in seen and not seen.add(node)
+                rows.append((len(found), node, bitmap(found) if new else None, least_keys(found, percent).view(np.int64) if new else None))
+            columns = zip(*rows) if rows else [()] * 4
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), *map(pa.array, columns, kinds)],
+                                             ["doc_id", "digest", "n_shingles", "node", "bitmap", "keys"])
 
     def keep_shared(batches):
-        """Of rows sorted by key and node, those whose key more than one node has."""
-        rest = np.zeros((2, 0), np.int64)
-        for batch in itertools.chain(batches, [None]):
-            rows = rest if batch is None else np.concatenate([rest, np.stack([batch.column(i).to_numpy() for i in (0, 1)])], axis=1)
-            done = rows.shape[1] if batch is None or not rows.size else np.searchsorted(rows[0], rows[0, -1])
-            rest, rows = rows[:, done:], rows[:, :done]
-            rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))[:rows.shape[1]]]
-            _, at, counts = np.unique(rows[0], return_inverse=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(row) for row in rows[:, counts[at] > 1]], ["key", "node"])
+        for columns in shared_keys(batches, most_compared):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["key", "node"])
 
     def link_alike(batches):
         """Of rows sorted by key, links that join the nodes of a key whose bitmaps let them be similar."""
-        for key_rows in groups_of(batches, most_compared):
-            nodes, sizes, maps = key_rows
-            order = np.argsort(sizes, kind="stable")
+        for rows in groups_of(batches, most_compared):
+            nodes, sizes, maps = zip(*sorted(rows, key=lambda row: row[1]))
             if len(nodes) >= most_compared:
                 links = [(i, i + 1) for i in range(len(nodes) - 1)]
             else:
-                links = likely_forest(sizes[order], maps[order], percent)
+                links = likely_forest(np.array(sizes), maps, percent)
             if links:
-                ends = nodes[order][np.array(links)]
+                ends = np.array(nodes)[np.array(links)]
                 yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
     def drop_copies(batches):
@@ -237,10 +238,13 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_s
         links = forest([sets[node] for node in nodes], percent)
         return pa.table({"a": pa.array([nodes[i] for i, _ in links], pa.int64()), "b": pa.array([nodes[j] for _, j in links], pa.int64())})
 
-    described = materialize(texts.mapInArrow(describe, f"doc_id {kind}, digest long, n_shingles long, node long, bitmap binary"), "sets")
-    keys = texts.select("text").mapInArrow(give_keys, "key long, node long").repartition("key").sortWithinPartitions("key", "node")
-    sizes = described.where("node is not null").groupBy("node").agg(F.min("n_shingles").alias("size"), F.min("digest").alias("digest"), F.first("bitmap").alias("bitmap"))
-    meeting = keys.mapInArrow(keep_shared, "key long, node long").join(sizes.select("node", "size", "bitmap").hint("shuffle_hash"), "node")
+    described = materialize(texts.mapInArrow(
+        describe, f"doc_id {kind}, digest long, n_shingles long, node long, bitmap binary, keys array<long>"), "sets")
+    keys = described.select(F.explode("keys").alias("key"), "node").repartition("key").sortWithinPartitions("key", "node")
+    shared = keys.mapInArrow(keep_shared, "key long, node long").distinct()
+    sizes = described.where("node is not null").groupBy("node").agg(
+        F.min("n_shingles").alias("size"), F.min("digest").alias("digest"), F.first("bitmap", ignorenulls=True).alias("bitmap"))
+    meeting = shared.join(sizes.select("node", "size", "bitmap").hint("shuffle_hash"), "node")
     meeting = meeting.select("key", "node", "size", "bitmap").repartition("key").sortWithinPartitions("key")
     members = connected_components(meeting.mapInArrow(link_alike, "a long, b long"))
     members = members.union(members.select("root", "root").distinct()).toDF("node", "family")
@@ -252,7 +256,7 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_s
     placed = texts.select("digest", "text").join(tiled.hint("shuffle_hash"), "digest").select("node", "family", "i", "j", "text")
     links = placed.mapInArrow(drop_copies, placed.schema).groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
     found = connected_components(links)
-    grouped = described.drop("bitmap", "digest").join(found, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root", "node")
+    grouped = described.drop("bitmap", "digest", "keys").join(found, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root", "node")
     least = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
