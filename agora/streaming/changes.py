@@ -42,8 +42,6 @@ from agora.sources.snapshots import SnapshotStore
 from agora.streaming.sources import change_stream
 
 COMPACT_EVERY = 16
-# Largest set of touched ids handed to the scan as a literal list.
-PUSHED_IDS_LIMIT = 10_000
 
 
 def state_schema(table: str) -> T.StructType:
@@ -99,14 +97,11 @@ def _log(store: SnapshotStore, table: str, after: int) -> DataFrame | None:
     return store.spark.read.schema(schema).parquet(*paths)
 
 
-def current_state(store: SnapshotStore, table: str, ids: DataFrame | list | None = None) -> DataFrame:
+def current_state(store: SnapshotStore, table: str, ids: DataFrame | None = None) -> DataFrame:
     """The current rows with bookkeeping columns, optionally only for some ids."""
     base, folded = _base(store, table)
     log = _log(store, table, folded)
-    if isinstance(ids, list):
-        base = base.filter(F.col("id").isin(ids))
-        log = log.filter(F.col("id").isin(ids)) if log is not None else None
-    elif ids is not None:
+    if ids is not None:
         keys = ids.select(F.col("id").alias("_k"))
         base = base.join(keys, base["id"] == keys["_k"], "left_semi")
         log = log.join(keys, log["id"] == keys["_k"], "left_semi") if log is not None else None
@@ -131,10 +126,7 @@ def apply_batch(store: SnapshotStore, table: str, batch: DataFrame, batch_id: in
 
     latest = changes.latest_valid_updates(saves, table).select(
         F.col("id").alias("_u_id"), F.col("seq").alias("_u_seq"), *[F.col(c).alias(f"_u_{c}") for c in values])
-    touched_ids = latest.select(F.col("_u_id").alias("id"))
-    listed = touched_ids.limit(PUSHED_IDS_LIMIT + 1).collect()
-    keys = [r[0] for r in listed] if len(listed) <= PUSHED_IDS_LIMIT else touched_ids
-    touched = current_state(store, table, keys)
+    touched = current_state(store, table, latest.select(F.col("_u_id").alias("id")))
     joined = touched.join(latest, touched["id"] == latest["_u_id"], "inner")
     wins = (~F.col("_inserted") & (F.col("_seq").isNull() | (F.col("_u_seq") > F.col("_seq"))))
     updated = joined.filter(wins).select(
