@@ -59,14 +59,19 @@ def update_existing(snapshot: DataFrame, changes: DataFrame, table: str) -> Data
     """The snapshot with each row replaced by its last valid update, exactly as given.
 
     Whole rows are replaced, so an update that sets a nullable column to
-    null does so. Ids absent from the snapshot add nothing.
+    null does so. Ids absent from the snapshot add nothing. A snapshot with
+    the bookkeeping columns of ``agora.sources.state`` keeps them, and a row
+    that a later save has set stays.
     """
     values = S.value_columns(table)
     latest = latest_valid_updates(changes, table).select(
         F.col("id").alias("_u_id"), F.col("seq").alias("_u_seq"), *[F.col(c).alias(f"_u_{c}") for c in values])
     joined = snapshot.join(latest, snapshot["id"] == latest["_u_id"], "left")
-    hit = F.col("_u_seq").isNotNull()
-    return joined.select("id", *[F.when(hit, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c) for c in values])
+    hit, marks = F.col("_u_seq").isNotNull(), []
+    if "_seq" in snapshot.columns:
+        hit = hit & (F.col("_seq").isNull() | (F.col("_u_seq") > F.col("_seq")))
+        marks = [F.greatest("_seq", "_u_seq").alias("_seq"), "_inserted"]
+    return joined.select("id", *[F.when(hit, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c) for c in values], *marks)
 
 
 def insert_new(snapshot: DataFrame, changes: DataFrame, table: str) -> DataFrame:
@@ -86,7 +91,8 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, table: str) -> DataFr
     """
     values = S.value_columns(table)
     updated = update_existing(snapshot, changes, table)
-    inserted = insert_new(snapshot, changes, table).select("id", *values)
+    marks = [F.col("seq").alias("_seq"), F.lit(True).alias("_inserted")] if "_seq" in snapshot.columns else []
+    inserted = insert_new(snapshot, changes, table).select("id", *values, *marks)
     return updated.unionByName(inserted)
 
 

@@ -19,6 +19,7 @@ from agora.session import work_folder
 from agora.sources import schemas as S
 from agora.sources.forum import Forum, load_forum, read_changes, table_path
 from agora.sources.snapshots import PublishBlocked, SnapshotStore
+from agora.sources.state import current_state, state_schema
 
 
 def _counts(spark: SparkSession, frames: dict[str, DataFrame], name: str) -> DataFrame:
@@ -60,7 +61,8 @@ def open_store(spark: SparkSession, root: str, store_root: str | None = None) ->
 
 
 def current_forum(store: SnapshotStore) -> Forum:
-    return Forum(**{t: store.read(t, schema=s).select(*s.names) for t, s in S.TABLE_SCHEMAS.items()})
+    """The tables as they are now, with what streams have committed."""
+    return Forum(**{t: current_state(store, t).select(*s.names) for t, s in S.TABLE_SCHEMAS.items()})
 
 
 def reset_tables(store: SnapshotStore) -> DataFrame:
@@ -114,7 +116,8 @@ def publish_checked(store: SnapshotStore, table: str, result: DataFrame, forum:
     violations are reported (the forum allows dangling references).
     """
     schema = S.TABLE_SCHEMAS[table]
-    version, path = store.stage(table, result.select(*schema.names), sort_by="id")
+    columns = [c for c in state_schema(table).names if c in result.columns]
+    version, path = store.stage(table, result.select(*columns), sort_by="id")
     staged = store.spark.read.schema(schema).parquet(path)
     checked = dataclasses.replace(forum, **{table: staged})
     report = integrity.integrity_report(checked, only=[table])
@@ -137,7 +140,7 @@ def apply_table_changes(store: SnapshotStore, table: str, batch: DataFrame) -> D
     forum = current_forum(store)
     quarantined = changes.quarantine(batch, table)
     quarantined.write.parquet(store.new_folder("quarantine", table, store.latest_version(table) + 1))
-    result = changes.apply_changes(forum.table(table), batch, table)
+    result = changes.apply_changes(current_state(store, table), batch, table)
     return publish_checked(store, table, result, forum)
 
 
@@ -161,7 +164,7 @@ def apply_reply_changes(spark: SparkSession, root: str) -> DataFrame:
 def update_table(store: SnapshotStore, table: str, batch: DataFrame) -> DataFrame:
     """Apply only the updates of a batch and publish the result as a new version."""
     forum = current_forum(store)
-    result = changes.update_existing(forum.table(table), batch, table)
+    result = changes.update_existing(current_state(store, table), batch, table)
     return publish_checked(store, table, result, forum)
 
 
@@ -192,7 +195,8 @@ def insert_rows(store: SnapshotStore, table: str, batch: DataFrame) -> DataFrame
     staged_path = store.new_folder("inserts", table, store.latest_version(table) + 1)
     inserted.write.parquet(staged_path)
     written = store.spark.read.parquet(staged_path)
-    appended = forum.table(table).unionByName(written.select(*S.TABLE_SCHEMAS[table].names))
+    appended = current_state(store, table).unionByName(written.select(
+        *S.TABLE_SCHEMAS[table].names, F.col("seq").alias("_seq"), F.lit(True).alias("_inserted")))
     publish_checked(store, table, appended, forum)
     return written
 

@@ -13,6 +13,7 @@ memory, so each commit costs one small append and no re-read.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,17 @@ class PublishBlocked(RuntimeError):
     """A snapshot failed a blocking check and was not published."""
 
 
+def log_of(table: str) -> str:
+    """The name under which the deltas of ``table`` are stored."""
+    return f"{table}_log"
+
+
+def batch_of(path: str) -> int:
+    """The last micro-batch that a stored folder holds, which its name ends with; -1 for none."""
+    found = re.search(r"batch-(\d+)$", path)
+    return int(found.group(1)) if found else -1
+
+
 class SnapshotStore:
     """Versioned tables under one root folder."""
 
@@ -105,9 +117,16 @@ class SnapshotStore:
         return f"{self.root}/{area}/{table}/v{version:06d}-{uuid.uuid4().hex[:12]}"
 
     def stage(self, table: str, df: DataFrame, sort_by: str | None = None) -> tuple[int, str]:
-        """Write ``df`` as the next version's data without committing it."""
+        """Write ``df`` as the next version's data without committing it.
+
+        The version replaces the deltas committed so far, so its folder is
+        named after the last of them.
+        """
         version = self.latest_version(table) + 1
         path = self.new_folder("tables", table, version)
+        held = max(map(batch_of, self.paths(log_of(table))), default=-1)
+        if held >= 0:
+            path += f"-batch-{held:09d}"
         out = df.sortWithinPartitions(sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(path)
         return version, path

@@ -1,0 +1,56 @@
+"""The current rows of a stored table: its latest full version and the deltas committed since.
+
+Batch jobs write full versions, streams write deltas; both read a table here,
+so neither overlooks what the other has written. Rows carry two bookkeeping
+columns next to the declared ones: ``_seq``, the seq of the save that last set
+the row (null for rows of the original snapshot), and ``_inserted``, true for
+rows created by inserts.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from agora.functions.keys import latest_per_key
+from agora.sources import schemas as S
+from agora.sources.snapshots import SnapshotStore, batch_of, log_of
+
+
+def state_schema(table: str) -> T.StructType:
+    fields = list(S.TABLE_SCHEMAS[table].fields)
+    fields += [T.StructField("_seq", T.LongType(), True), T.StructField("_inserted", T.BooleanType(), True)]
+    return T.StructType(fields)
+
+
+def full_version(store: SnapshotStore, table: str) -> tuple[DataFrame, int]:
+    """The latest full version as stored and the last micro-batch it holds (-1 for none)."""
+    path = store.path_of(table)
+    return store.spark.read.schema(state_schema(table)).parquet(path), batch_of(path)
+
+
+def deltas(store: SnapshotStore, table: str, after: int) -> DataFrame | None:
+    """Committed deltas of micro-batches after ``after``, with their batch id."""
+    paths = [p for p in store.paths(log_of(table)) if batch_of(p) > after]
+    if not paths:
+        return None
+    schema = T.StructType(list(state_schema(table).fields) + [T.StructField("_batch", T.LongType())])
+    return store.spark.read.schema(schema).parquet(*paths)
+
+
+def current_state(store: SnapshotStore, table: str, ids: DataFrame | None = None) -> DataFrame:
+    """The current rows with bookkeeping columns, optionally only for some ids."""
+    base, held = full_version(store, table)
+    base = base.withColumn("_inserted", F.coalesce("_inserted", F.lit(False)))
+    log = deltas(store, table, held)
+    if ids is not None:
+        keys = ids.select(F.col("id").alias("_k"))
+        base = base.join(keys, base["id"] == keys["_k"], "left_semi")
+        log = log.join(keys, log["id"] == keys["_k"], "left_semi") if log is not None else None
+    if log is None:
+        return base
+    columns = state_schema(table).names
+    latest = latest_per_key(log, "id", "_batch", ["id", "_batch", *[c for c in columns if c != "id"]])
+    kept = base.join(latest.select(F.col("id").alias("_lid")), base["id"] == F.col("_lid"), "left_anti")
+    return kept.unionByName(latest.select(*columns))

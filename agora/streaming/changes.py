@@ -27,97 +27,44 @@ ids above the largest id so far, in arrival order (received_at, then seq).
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from agora.functions.keys import latest_per_key, number_in_order
+from agora.functions.keys import number_in_order
 from agora.operators import changes
 from agora.plans.writes import open_store
 from agora.session import work_folder
 from agora.sources import schemas as S
-from agora.sources.snapshots import SnapshotStore
+from agora.sources.snapshots import SnapshotStore, log_of
+from agora.sources.state import current_state, deltas, full_version
 from agora.streaming.sources import change_stream
 
 COMPACT_EVERY = 16
 
 
-def state_schema(table: str) -> T.StructType:
-    fields = list(S.TABLE_SCHEMAS[table].fields)
-    fields += [T.StructField("_seq", T.LongType(), True), T.StructField("_inserted", T.BooleanType(), True)]
-    return T.StructType(fields)
-
-
-def _log_name(table: str) -> str:
-    return f"{table}_log"
-
-
-def _batch_of(path: str) -> int:
-    found = re.search(r"batch-(\d+)$", path)
-    return int(found.group(1)) if found else -1
-
-
-def _raw_base(store: SnapshotStore, table: str) -> tuple[DataFrame, str]:
-    path = store.path_of(table)
-    return store.spark.read.schema(state_schema(table)).parquet(path), path
-
-
-def _base(store: SnapshotStore, table: str) -> tuple[DataFrame, int]:
-    """The latest full version and the last micro-batch folded into it (-1 for none)."""
-    df, path = _raw_base(store, table)
-    return df.withColumn("_inserted", F.coalesce("_inserted", F.lit(False))), _batch_of(path)
-
-
 def _largest_id(store: SnapshotStore, table: str) -> int:
-    base, path = _raw_base(store, table)
+    base, held = full_version(store, table)
     largest = int(base.agg(F.max("id")).collect()[0][0] or 0)
-    log = _log(store, table, _batch_of(path))
+    log = deltas(store, table, held)
     logged = int(log.agg(F.max("id")).collect()[0][0] or 0) if log is not None else 0
     return max(largest, logged)
 
 
 def _inserted_seqs(store: SnapshotStore, table: str) -> DataFrame:
     """Seqs of saves that already created rows (a filter the Parquet scans push down)."""
-    base, path = _raw_base(store, table)
+    base, held = full_version(store, table)
     done = base.filter(F.col("_inserted")).select("_seq")
-    log = _log(store, table, _batch_of(path))
+    log = deltas(store, table, held)
     if log is not None:
         done = done.unionByName(log.filter(F.col("_inserted")).select("_seq"))
     return done
 
 
-def _log(store: SnapshotStore, table: str, after: int) -> DataFrame | None:
-    """Committed deltas of micro-batches after ``after``, with their batch id."""
-    paths = [p for p in store.paths(_log_name(table)) if _batch_of(p) > after]
-    if not paths:
-        return None
-    schema = T.StructType(list(state_schema(table).fields) + [T.StructField("_batch", T.LongType())])
-    return store.spark.read.schema(schema).parquet(*paths)
-
-
-def current_state(store: SnapshotStore, table: str, ids: DataFrame | None = None) -> DataFrame:
-    """The current rows with bookkeeping columns, optionally only for some ids."""
-    base, folded = _base(store, table)
-    log = _log(store, table, folded)
-    if ids is not None:
-        keys = ids.select(F.col("id").alias("_k"))
-        base = base.join(keys, base["id"] == keys["_k"], "left_semi")
-        log = log.join(keys, log["id"] == keys["_k"], "left_semi") if log is not None else None
-    if log is None:
-        return base
-    columns = state_schema(table).names
-    latest = latest_per_key(log, "id", "_batch", ["id", "_batch", *[c for c in columns if c != "id"]])
-    kept = base.join(latest.select(F.col("id").alias("_lid")), base["id"] == F.col("_lid"), "left_anti")
-    return kept.unionByName(latest.select(*columns))
-
-
 def apply_batch(store: SnapshotStore, table: str, batch: DataFrame, batch_id: int,
                 compact_every: int = COMPACT_EVERY) -> None:
     """Apply one micro-batch of saves and commit its delta."""
     tag = f"batch-{batch_id:09d}"
-    if store.has_tag(_log_name(table), tag):
+    if store.has_tag(log_of(table), tag):
         return
     values = S.value_columns(table)
     saves = changes.distinct_saves(batch)
@@ -140,7 +87,7 @@ def apply_batch(store: SnapshotStore, table: str, batch: DataFrame, batch_id: in
     added = numbered.select((largest + F.col("position")).cast("bigint").alias("id"), *values,
                             F.col("seq").alias("_seq"), F.lit(True).alias("_inserted"))
     delta = updated.unionByName(added).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-    store.publish_tagged(_log_name(table), delta, tag, sort_by="id")
+    store.publish_tagged(log_of(table), delta, tag, sort_by="id")
     if (batch_id + 1) % compact_every == 0:
         compact(store, table, batch_id)
 

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from agora.operators import changes, metrics
+from agora.plans import writes
 from agora.streaming import changes as change_streams
 from agora.streaming import hourly, likes
 from tests.test_against_sql import _sorted
@@ -112,3 +113,15 @@ def test_a_slower_table_loses_no_hourly_counts(spark, data_dir, duck):
     got = hourly.hourly_counts(spark, hourly.run_hourly_counts(spark, root))
     assert _sorted(got.select("table_name", "hour_start", "num_changes").collect()) == _sorted(
         duck("odd").execute(hourly.STREAM_CHANGES_PER_HOUR_SQL).fetchall())
+
+
+def test_a_batch_write_keeps_what_a_stream_has_committed(spark, data_dir):
+    root = f"{data_dir}/odd"
+    store = change_streams.run_change_stream(spark, root, "users")
+    streamed = {r.id for r in change_streams.current_snapshot(store, "users").collect()}
+    batch = spark.read.parquet(f"{root}/user_changes.parquet").filter("id is null and fname is not null and lname is not null")
+    added = {r.id for r in writes.insert_rows(store, "users", batch).collect()}
+    now = [r.id for r in change_streams.current_snapshot(store, "users").collect()]
+    assert added and min(added) == max(streamed) + 1
+    assert set(now) == streamed | added
+    assert {r.id for r in writes.current_forum(store).users.collect()} == set(now)
