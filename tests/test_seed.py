@@ -1,9 +1,8 @@
-"""Hand-worked answers on the three-user seed forum and its edge cases."""
+"""Hand-worked answers on the seed forum and its edge cases."""
 
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from agora.operators import audits, finders, integrity, metrics, relations
 from tests.conftest import make_forum, rows, seed_forum
@@ -18,83 +17,82 @@ def pairs(df, key, value):
     return sorted((r[0], r[1]) for r in df.select(key, value).collect())
 
 
-def test_finders_on_seed(seed):
+def test_finders_on_seed(spark, seed):
     assert rows(finders.find_by_id(seed.users, 1), "id") == [(1,)]
     assert rows(finders.scan_all(seed.users, seed.users.schema), "id") == [(1,), (2,), (3,)]
-    assert pairs(finders.authored_questions(seed), "user_id", "id") == [(1, 1), (2, 2), (3, 3)]
-    assert pairs(finders.authored_replies(seed), "user_id", "id") == [(1, 2), (1, 4), (2, 1), (3, 3), (3, 5)]
-    assert pairs(finders.question_replies(seed), "question_id", "id") == [(1, 1), (2, 2), (2, 3), (3, 4), (3, 5)]
+    assert pairs(finders.authored_questions(seed), "user_id", "id") == [(1, 10), (1, 11), (2, 12)]
+    assert pairs(finders.first_authored_question(seed), "user_id", "id") == [(1, 10), (2, 12)]
+    assert pairs(finders.authored_replies(seed), "user_id", "id") == [(1, 2), (1, 4), (2, 1), (2, 5), (3, 3), (3, 6)]
+    assert pairs(finders.question_replies(seed), "question_id", "id") == [
+        (10, 1), (10, 2), (10, 3), (12, 4), (12, 5), (12, 7)]
+    names = spark.createDataFrame([("Ada", "Ames"), ("Ada", "Ames"), ("bo", "Birch")], "fname string, lname string")
+    twice = seed_forum(spark, extra_users=[(4, "Ada", "Ames")])
+    assert rows(finders.user_by_name(twice, names)) == [("Ada", "Ames", 1)]
 
 
 def test_relations_on_seed(seed):
-    assert pairs(relations.question_author(seed), "question_id", "id") == [(1, 1), (2, 2), (3, 3)]
-    assert pairs(relations.reply_author(seed), "reply_id", "id") == [(1, 2), (2, 1), (3, 3), (4, 1), (5, 3)]
-    assert pairs(relations.reply_question(seed), "reply_id", "id") == [(1, 1), (2, 2), (3, 2), (4, 3), (5, 3)]
+    assert pairs(relations.question_author(seed), "question_id", "id") == [(10, 1), (11, 1), (12, 2)]
+    assert pairs(relations.reply_author(seed), "reply_id", "id") == [(1, 2), (2, 1), (3, 3), (4, 1), (5, 2), (6, 3)]
+    assert pairs(relations.reply_question(seed), "reply_id", "id") == [(1, 10), (2, 10), (3, 10), (4, 12), (5, 12), (7, 12)]
     parent = {r.reply_id: r.id for r in relations.parent_reply(seed).collect()}
-    # Reply 2 sits on question 2, its parent on question 1: matched on id alone.
-    assert parent == {1: None, 2: 1, 3: None, 4: None, 5: 4}
-    assert pairs(relations.child_replies(seed), "reply_id", "id") == [(1, 2), (4, 5)]
-    assert pairs(relations.question_followers(seed), "question_id", "id") == [
-        (1, 1), (1, 2), (2, 2), (3, 1), (3, 2), (3, 3)]
-    assert pairs(relations.followed_questions(seed), "for_user_id", "id") == [
-        (1, 1), (1, 3), (2, 1), (2, 2), (2, 3), (3, 3)]
-    assert pairs(relations.question_likers(seed), "question_id", "id") == [(1, 1), (2, 2), (3, 1), (3, 2), (3, 3)]
-    assert pairs(relations.liked_questions(seed), "for_user_id", "id") == [(1, 1), (1, 3), (2, 2), (2, 3), (3, 3)]
-    assert pairs(relations.first_liked_question(seed), "for_user_id", "id") == [(1, 1), (2, 2), (3, 3)]
-
-
-def test_metrics_on_seed(seed):
-    assert pairs(metrics.num_likes(seed), "question_id", "num_likes") == [(1, 1), (2, 1), (3, 3)]
-    assert pairs(metrics.average_karma(seed), "user_id", "average_karma") == [(1, 1.0), (2, 1.0), (3, 3.0)]
-    top = metrics.most_followed(seed, 3).collect()
-    assert [(r.id, r.num_followers) for r in top] == [(3, 3), (1, 2), (2, 1)]
-    liked = metrics.most_liked(seed, 3).collect()
-    assert [(r.id, r.num_likes) for r in liked] == [(3, 3), (1, 1), (2, 1)]
-    assert rows(integrity.check_primary_key(seed)) == []
-    assert all(r.violations == 0 for r in integrity.integrity_report(seed).collect())
-
-
-def test_unliked_question_counts_zero_and_lowers_karma(spark):
-    forum = seed_forum(spark, extra_questions=[(4, "Fourth", None, 1)])
-    assert dict(pairs(metrics.num_likes(forum), "question_id", "num_likes"))[4] == 0
-    assert dict(pairs(metrics.average_karma(forum), "user_id", "average_karma"))[1] == 0.5
-    assert 4 not in [r.id for r in metrics.most_liked(forum, -1).collect()]
-    assert pairs(finders.first_authored_question(forum), "user_id", "id") == [(1, 1), (2, 2), (3, 3)]
-    assert pairs(finders.authored_questions(forum), "user_id", "id")[:2] == [(1, 1), (1, 4)]
-
-
-def test_user_without_questions_has_null_karma_and_shares_a_name(spark):
-    forum = seed_forum(spark, extra_users=[(4, "Ada", "Ames")])
-    assert dict(pairs(metrics.average_karma(forum), "user_id", "average_karma"))[4] is None
-    first = finders.find_by(forum.users, {"fname": "Ada", "lname": "Ames"}).collect()
-    assert [r.id for r in first] == [1]
-    assert rows(finders.first_user_per_name(forum), "fname", "lname", "id")[0] == ("Ada", "Ames", 1)
-
-
-def test_repeated_like_counts_twice(spark):
-    forum = seed_forum(spark, extra_likes=[(1, 1)])
-    assert dict(pairs(metrics.num_likes(forum), "question_id", "num_likes"))[1] == 2
-    likers = [r.id for r in relations.question_likers(forum).filter(F.col("question_id") == 1).collect()]
-    assert sorted(likers) == [1, 1]
-    assert rows(audits.duplicate_edges(forum)) == [("question_likes", 1, 1, 2)]
-
-
-def test_like_from_missing_user(spark):
-    forum = seed_forum(spark, extra_likes=[(99, 1)])
-    assert dict(pairs(metrics.num_likes(forum), "question_id", "num_likes"))[1] == 1
-    assert dict(pairs(metrics.average_karma(forum), "user_id", "average_karma"))[1] == 2.0
-    fk = {(r.table_name, r.column_name): (r.orphan_rows, r.orphan_values)
-          for r in integrity.check_foreign_keys(forum).collect()}
-    assert fk[("question_likes", "user_id")] == (1, 1)
-    assert sum(v[0] for v in fk.values()) == 1
-    assert rows(audits.orphan_edges(forum)) == [("question_likes", 99, 1, "user", 1)]
+    # Reply 5 sits on question 12, its parent on question 10: matched on id alone.
+    assert parent == {1: None, 2: 1, 3: 2, 4: None, 5: 3, 6: None, 7: None}
+    assert pairs(relations.child_replies(seed), "reply_id", "id") == [(1, 2), (2, 3), (3, 5)]
+    assert pairs(relations.question_followers(seed), "question_id", "id") == [(10, 3), (10, 3), (12, 1), (12, 3)]
+    assert pairs(relations.followed_questions(seed), "for_user_id", "id") == [(1, 12), (3, 10), (3, 10), (3, 12)]
+    assert pairs(relations.question_likers(seed), "question_id", "id") == [
+        (10, 1), (10, 2), (10, 2), (10, 3), (12, 3), (13, 2)]
+    assert pairs(relations.liked_questions(seed), "for_user_id", "id") == [
+        (1, 10), (2, 10), (2, 10), (2, 13), (3, 10), (3, 12)]
+    assert pairs(relations.first_liked_question(seed), "for_user_id", "id") == [(1, 10), (2, 10), (3, 10)]
+    assert {tuple(r) for r in relations.reply_context(seed).collect()} == {
+        (1, "Sharp knives", "Bo", "Birch", None), (2, "Sharp knives", "Ada", "Ames", 2),
+        (3, "Sharp knives", "Cy", "Cole", 1), (4, "Wet stones", "Ada", "Ames", None),
+        (5, "Wet stones", "Bo", "Birch", 3), (6, None, "Cy", "Cole", None), (7, "Wet stones", None, None, None)}
+
+
+def test_counts_and_karma_on_seed(seed):
+    assert pairs(metrics.num_likes(seed), "question_id", "num_likes") == [(10, 4), (11, 0), (12, 1), (13, 1)]
+    # A like by a missing user is no counted like, but it still adds to karma.
+    assert pairs(metrics.average_karma(seed), "user_id", "average_karma") == [(1, 2.0), (2, 2.0), (3, None)]
+    assert {tuple(r) for r in metrics.karma_histogram(seed).collect()} == {(2, 2), (None, 1)}
+    assert [tuple(r) for r in metrics.karma_leaderboard(seed, 5).collect()] == [
+        (1, "Ada", "Ames", 2.0), (2, "Bo", "Birch", 2.0)]
+    assert {tuple(r) for r in metrics.user_activity_summary(seed).collect()} == {
+        (1, 2, 2, 1, 1, 4, 2.0), (2, 1, 2, 1, 3, 2, 2.0), (3, 0, 2, 3, 2, 0, None)}
+    assert {tuple(r) for r in metrics.question_engagement_summary(seed).collect()} == {
+        (10, "Ada", "Ames", 4, 2, 1, 3, 1), (11, "Ada", "Ames", 0, 0, 0, 0, 0),
+        (12, "Bo", "Birch", 1, 2, 2, 3, 1), (13, None, None, 1, 0, 0, 0, 0)}
+
+
+def test_rankings_on_seed(spark, seed):
+    top = lambda df, count: [(r.id, r[count]) for r in df.collect()]
+    assert top(metrics.most_liked(seed, 2), "num_likes") == [(10, 4), (12, 1)]
+    assert top(metrics.most_liked(seed, -1), "num_likes") == [(10, 4), (12, 1), (13, 1)]
+    assert top(metrics.most_followed(seed, 3), "num_followers") == [(10, 2), (12, 2)]
+    assert top(metrics.most_replied_questions(seed), "num_replies") == [(10, 3), (12, 3)]
+    assert top(metrics.most_active_repliers(seed, 2), "num_replies") == [(1, 2), (2, 2)]
+    assert rows(metrics.top_questions_per_author(seed)) == [(1, 1, 10, 4), (1, 2, 11, 0), (2, 1, 12, 1)]
+    liked = seed_forum(spark, extra_likes=[(1, 12)])
+    assert rows(metrics.co_liked_questions(liked, min_common=2)) == [(10, 12, 2)]
+
+
+def test_audits_on_seed(spark, seed):
+    assert rows(audits.unanswered_questions(seed), "id") == [(11,), (13,)]
+    assert rows(audits.unliked_questions(seed), "id") == [(11,)]
+    assert rows(audits.inactive_users(seed_forum(spark, extra_users=[(4, "Di", "Dole")])), "id") == [(4,)]
+    assert rows(audits.followers_without_like(seed)) == [(1, 12)]
+    assert rows(audits.self_likes(seed)) == [(1, 10, 1)]
+    assert rows(audits.cross_question_replies(seed)) == [(5, 12, 3, 10)]
+    assert rows(audits.duplicate_edges(seed)) == [("question_follows", 3, 10, 2), ("question_likes", 2, 10, 2)]
+    assert rows(audits.orphan_edges(seed)) == [("question_follows", 2, 99, "question", 1), ("question_likes", 9, 12, "user", 1)]
 
 
 def test_filters_bind_values_literally(spark):
     # An apostrophe is an ordinary character; None means IS NULL.
     forum = seed_forum(spark, extra_users=[(4, "Ian", "O'Neil"), (5, "ada", "Ames")])
     assert rows(finders.where_equals(forum.users, {"lname": "O'Neil"}), "id") == [(4,)]
-    assert rows(finders.where_equals(forum.replies, {"parent_id": None}), "id") == [(1,), (3,), (4,)]
+    assert rows(finders.where_equals(forum.replies, {"parent_id": None}), "id") == [(1,), (4,), (6,)]
     with pytest.raises(ValueError):
         finders.where_equals(forum.users, {})
     assert rows(finders.where_sql(forum.users, "fname LIKE 'ada'"), "id") == [(5,)]
@@ -104,8 +102,8 @@ def test_filters_bind_values_literally(spark):
 
 
 def test_integrity_catches_planted_violations(spark):
-    forum = seed_forum(spark, extra_users=[(1, "Dup", "Licate")], extra_questions=[(9, None, None, 1)],
-                       extra_replies=[(6, 77, 66, 55, None)], extra_follows=[(None, 1)])
+    forum = seed_forum(spark, extra_users=[(1, "Dup", "Licate")], extra_questions=[(20, None, None, 1)],
+                       extra_follows=[(None, 10)])
     report = {(r.rule, r.table_name, r.column_name): r.violations
               for r in integrity.integrity_report(forum).collect()}
     assert len(report) == 21
@@ -115,7 +113,8 @@ def test_integrity_catches_planted_violations(spark):
     assert report[("foreign_key", "replies", "question_id")] == 1
     assert report[("foreign_key", "replies", "parent_id")] == 1
     assert report[("foreign_key", "replies", "user_id")] == 1
-    assert sum(report.values()) == 7
+    assert report[("foreign_key", "questions", "user_id")] == 1
+    assert sum(report.values()) == 10
     assert rows(integrity.check_primary_key(forum)) == [("users", 1, 2)]
     blocked = integrity.publishable(integrity.integrity_report(forum)).count()
     assert blocked == 3
