@@ -16,7 +16,7 @@ from agora.llm.text import bind
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ACCESS_KEY = r"\bAKIA[A-Z0-9]{16}\b"
-HEX_SECRET = r"\b(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{16,}\b"
+HEX_SECRET = r"\b(?=[A-Fa-f]*[0-9])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{16,}\b"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 SOCIAL_SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 IP_ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
@@ -103,12 +103,18 @@ def phone(found: Column, key: str) -> Column:
     return F.concat(code, refill(local, "0-9", permute(F.regexp_replace(local, "[^0-9]", ""), 10, key, "phone")))
 
 
+def hex_secret(found: Column, key: str) -> Column:
+    """Another secret, the same for every spelling: in capitals if ``found`` has no small letter, else in small letters."""
+    moved = permute_long(F.lower(found), 16, key, "secret")
+    return F.when(found == F.upper(found), F.upper(moved)).otherwise(moved)
+
+
 def pseudonym(found: Column, key: str) -> Column:
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
     social = refill(found, "0-9", permute(F.regexp_replace(found, "-", ""), 10, key, "social security"))
     access = F.concat(F.lit("AKIA"), F.upper(permute(F.lower(F.substring(found, 5, 16)), 36, key, "access key")))
     return (F.when(whole(EMAIL), email(found, key)).when(whole(ACCESS_KEY), access)
-            .when(whole(HEX_SECRET), permute_long(found, 16, key, "secret")).when(whole(PHONE), phone(found, key))
+            .when(whole(HEX_SECRET), hex_secret(found, key)).when(whole(PHONE), phone(found, key))
             .when(whole(SOCIAL_SECURITY), social).when(whole(IP_ADDRESS), ip_address(found, key))
             .when(whole(DATE), date(found, key)).otherwise(card(found, key)))
 
