@@ -6,9 +6,11 @@ count. Each of ``sketches`` random orders of all numbered k-mers selects the
 tuple. Two texts agree in a sketch only if the same k-mers are selected and
 stand in the same order. The share of sketches that agree is the likeness.
 
-The random orders are rotations of one hash order: order ``j`` starts at
-``j / sketches`` of the hash range and goes round. So a text is hashed and
-sorted once, whatever the number of sketches.
+Order ``j`` begins with the k-mers in the ``j``-th part of the hash range, by
+hash; all others follow by a hash of their own for this order. A long text has
+enough k-mers in every part, so it is hashed and sorted once, whatever the
+number of sketches. Only short texts need the others, and their sketches are
+independent too.
 """
 
 from __future__ import annotations
@@ -45,11 +47,19 @@ def numbered_kmers(tokens: Column, k: int) -> Column:
 
 def order_minhash(text: Column, k: int = 3, picked: int = 2, sketches: int = 64) -> Column:
     """The fingerprint as an array of ``sketches`` 32-bit numbers; empty for a text without words."""
-    points = F.array(*[F.lit((HASHES + 1) // sketches * j << PLACE_BITS) for j in range(sketches)])
+    width = (HASHES + 1) // sketches
+    points = F.array(*[F.lit(width * j << PLACE_BITS) for j in range(sketches)])
+
+    def least(kmers: Column, start: Column, point: Column) -> Column:
+        """The first k-mers in the order that begins at ``point``; ``start`` k-mers lie below it."""
+        end = point + F.lit((width << PLACE_BITS) - 1)
+        rank = lambda kmer: F.when(kmer.between(point, end), kmer).otherwise(F.xxhash64(F.shiftright(kmer, PLACE_BITS), point))
+        ranked = F.transform(kmers, lambda kmer: F.struct((~kmer.between(point, end)).alias("outside"), rank(kmer).alias("rank"), kmer.alias("kmer")))
+        enough = F.coalesce(F.get(kmers, start + picked - 1) <= end, F.lit(False))
+        return F.when(enough, F.slice(kmers, start + 1, picked)).otherwise(F.slice(F.sort_array(ranked)["kmer"], 1, picked))
 
     def sketch(kmers: Column, steps: Column, point: Column) -> Column:
-        start = count_below(kmers, point, steps)
-        chosen = F.transform(F.array(*[start + j for j in range(picked)]), lambda i: F.get(kmers, F.pmod(i, F.size(kmers))))
+        chosen = bind(count_below(kmers, point, steps), lambda start: least(kmers, start, point))
         by_place = F.sort_array(F.transform(chosen, lambda kmer: F.struct(kmer.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)), F.shiftright(kmer, PLACE_BITS).alias("hash"))))
         return F.xxhash64(by_place["hash"]).bitwiseAND(F.lit(0xFFFFFFFF))
 
