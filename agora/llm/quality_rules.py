@@ -49,22 +49,14 @@ def occurrences(text: Column, characters: str) -> Column:
 def words_in_repeats(tokens: Column, window: int = 3) -> Column:
     """How many words lie in a ``window``-word sequence that the text has twice or more, the first one included.
 
-    A sequence is its hash, cut to the bits that the number of its place
-    leaves free (53 for a text of 1000 words), so that plain numbers are
-    sorted.
+    A sequence is its 64-bit hash, so texts of millions of words are counted right as well.
     """
-    bits = F.char_length(F.bin(F.size(tokens)))
     starts = F.when(F.size(tokens) < window, F.array().cast("array<int>")).otherwise(F.sequence(F.lit(0), F.size(tokens) - window))
-
-    def count(free: Column) -> Column:
-        packed = F.transform(starts, lambda i: F.call_function("shiftleft", F.xxhash64(*[F.get(tokens, i + j) for j in range(window)]), free).bitwiseOR(i.cast("long")))
-        same = lambda a, b: F.coalesce(F.call_function("shiftright", a.bitwiseXOR(b), free) == 0, F.lit(False))
-        repeated = bind(F.sort_array(packed), lambda p: F.filter(p, lambda x, i: same(x, F.get(p, i - 1)) | same(x, F.get(p, i + 1))))
-        place = lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), free) - 1)
-        return bind(F.sort_array(F.transform(repeated, place)), lambda found: F.aggregate(
-            F.transform(found, lambda x, i: F.least(F.coalesce(F.get(found, i + 1) - x, F.lit(window)), F.lit(window))), F.lit(0).cast("long"), lambda a, b: a + b))
-
-    return bind(bits, count)
+    hashed = F.transform(starts, lambda i: F.struct(F.xxhash64(*[F.get(tokens, i + j) for j in range(window)]).alias("hash"), i.alias("place")))
+    same = lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False))
+    repeated = bind(F.sort_array(hashed), lambda p: F.filter(p, lambda x, i: same(x, F.get(p, i - 1)) | same(x, F.get(p, i + 1))))
+    return bind(F.sort_array(repeated["place"]), lambda found: F.aggregate(
+        F.transform(found, lambda x, i: F.least(F.coalesce(F.get(found, i + 1) - x, F.lit(window)), F.lit(window))), F.lit(0).cast("long"), lambda a, b: a + b))
 
 
 def measure(docs: DataFrame) -> DataFrame:
