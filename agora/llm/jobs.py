@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.llm import (byte_pairs, fingerprints, jaccard_join, line_dedup, mixing, pseudonyms, quality_classifier,
-                       quality_rules, token_counts, token_records)
+                       quality_rules, source_audit, token_counts, token_records, vector_codes)
+from agora.session import materialize
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +83,15 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each document is of good quality, learned from the labelled ones."""
     scored = quality_classifier.score_quality(read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def vector_codes_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code for every vector, and how much precision the vectors of each label lose to it."""
+    codes, codebooks = vector_codes.compress_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    coded = vector_codes.with_label_errors(materialize(codes, "vector-codes"))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return source_audit.audit_sources(read_documents(spark, folder))
