@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.llm import (byte_pairs, fingerprints, jaccard_join, line_dedup, mixing, pseudonyms, quality_classifier,
-                       quality_rules, source_audit, token_counts, token_records, vector_codes)
+                       quality_rules, sharding, source_audit, token_counts, token_records, vector_codes)
 from agora.session import materialize
 
 
@@ -95,3 +95,12 @@ def vector_codes_by_label(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the words that set each source apart."""
     return source_audit.audit_sources(read_documents(spark, folder))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A training shard for every document: shards hold equally many bytes, and equal texts lie together."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_documents(spark, folder).select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                                                F.xxhash64(text).alias("link"))
+    dealt = sharding.deal_to_shards(materialize(docs, "document-sizes"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

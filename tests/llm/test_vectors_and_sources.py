@@ -7,7 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from agora.llm import source_audit, vector_codes
+from agora.llm import sharding, source_audit, vector_codes
 
 VECTORS = "vec_id long, embedding array<double>, label int, code int, error string"
 
@@ -99,3 +99,44 @@ def test_each_branch_of_words_is_visited_once():
     words = [("de", [1, 2, 3], 2), ("de", [1, 2, 4], 5), ("de", [1, 3], 1), ("en", [1, 2], 7)]
     assert [(item, list(above), n) for item, above, n in source_audit.branches(words)] == [
         (3, [1, 2], 2), (4, [1, 2], 5), (2, [1], 7), (3, [1], 1), (2, [1], 7)]
+
+
+SHARDED = "doc_id long, size long, link long, home int, group string"
+
+
+def dealt(spark, rows, shards):
+    got = sharding.deal_to_shards(spark.createDataFrame([(*row, 1, "x") for row in rows], SHARDED), shards).collect()
+    assert sorted((r.doc_id, r.size, r.link or 0) for r in got) == sorted((i, size, link or 0) for i, size, link in rows)
+    slots, sizes, places = defaultdict(list), Counter(), defaultdict(set)
+    for r in got:
+        slots[r.shard].append((r.slot, r.doc_id))
+        sizes[r.shard] += r.size
+        places[r.link].add(r.shard)
+    for found in slots.values():
+        assert [slot for slot, _ in sorted(found)] == list(range(len(found)))
+        assert [i for _, i in sorted(found)] == sorted(i for _, i in found)
+    return sizes, places, got
+
+
+def test_shards_are_even_and_keep_links_together(spark):
+    pick = random.Random(2)
+    rows = [(i, pick.randint(16, 300), i // 3 if i < 3000 else None) for i in range(6000)]  # half of them in threes
+    rows += [(i, 100, 10**9) for i in range(6000, 11000)]  # one link with a third of all
+    sizes, places, got = dealt(spark, rows, 8)
+    mean = sum(sizes.values()) / 8
+    assert all(abs(sizes[shard] - mean) < 0.015 * mean for shard in range(8))
+    assert len(places.pop(10**9)) <= 4
+    places.pop(None)
+    assert all(len(shards) == 1 for shards in places.values())
+    assert sorted(map(tuple, got)) == sorted(map(tuple, dealt(spark, rows[::-1], 8)[2]))
+
+
+def test_shards_fill_up_where_all_documents_are_linked(spark):
+    sizes, places, _ = dealt(spark, [(i, 50, i // 2) for i in range(8000)], 4)
+    assert all(abs(sizes[shard] - 100000) < 1500 for shard in range(4))
+    assert sum(len(shards) > 1 for shards in places.values()) == 0
+
+
+def test_shards_of_few_and_odd_documents(spark):
+    dealt(spark, [(1, 10**6, None), (2, 16, None), (2, 16, None), (3, 0, 5), (4, 0, 5)], 4)
+    assert dealt(spark, [], 4)[2] == []
