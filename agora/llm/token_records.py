@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 import struct
 import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -61,15 +62,18 @@ class WordEncoder:
     across white space, and keep letters apart from a following comma or full
     stop; then a text's ids are those of its words in order. Words of plain
     letters need no normalizing and go straight to the tokenizer's model.
-    ``most_words`` bounds the table of words that is kept.
+
+    Memory is bounded: ``slice_chars`` of text are split into words at a time,
+    and the table of known words is started anew before it passes ``most_words``
+    (unless a single slice has more).
     """
 
-    def __init__(self, tokenizer: str, kind: str, most_words: int = 1_000_000):
+    def __init__(self, tokenizer: str, kind: str, most_words: int = 200_000, slice_chars: int = 1 << 20):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
-        self.kind, self.most_words, self.known = kind, most_words, {}
+        self.kind, self.most_words, self.slice_chars, self.known = kind, most_words, slice_chars, {}
 
     def learn(self, words: set[str]) -> None:
         plain, other = {}, [",", "."]
@@ -86,12 +90,35 @@ class WordEncoder:
             for word in forms:
                 self.known[word] = ids + self.known[word[-1]] if word[-1] in ",." else ids
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode_slice(self, texts: list[str]) -> list[bytes]:
         split = [SPACES.split(text) for text in texts]
-        if len(self.known) > self.most_words:
+        words = set().union(*split)
+        if len(self.known) + len(words - self.known.keys()) > self.most_words:
             self.known = {}
-        self.learn(set().union(*split) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.learn(words - self.known.keys())
+        return [b"".join(map(self.known.__getitem__, found)) for found in split]
+
+    def cut(self, text: str) -> Iterator[str]:
+        """``text`` in pieces of about ``slice_chars``, cut at white space."""
+        low = 0
+        while gap := SPACES.search(text, low + self.slice_chars):
+            yield text[low:gap.start()]
+            low = gap.end()
+        yield text[low:]
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text, in order."""
+        waiting, size = [], 0
+        for text in texts:
+            if waiting and size + len(text) > self.slice_chars:
+                yield from self.encode_slice(waiting)
+                waiting, size = [], 0
+            if len(text) > self.slice_chars:
+                yield b"".join(self.encode_slice([piece])[0] for piece in self.cut(text))
+            else:
+                waiting.append(text)
+                size += len(text)
+        yield from self.encode_slice(waiting)
 
 
 def write_token_records(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None) -> DataFrame:
@@ -126,7 +153,7 @@ def write_token_records(docs: DataFrame, tokenizer_path: str, end_id: int, folde
         with store.open_output_stream(f"{path}/{name}") as out:
             for batch in batches:
                 rows = []
-                for payload in encoder.encode(batch.column("text").to_pylist()):
+                for payload in encoder.encode(text.as_py() for text in batch.column("text")):
                     record = frame(payload + end)
                     out.write(record)
                     rows.append((offset, len(record), start, len(payload) // width + 1))
