@@ -5,10 +5,11 @@ source. Slot ``k`` belongs to the source in whose share of the unit interval
 the ``k``-th golden-ratio point falls, so every stretch of the mix holds the
 sources in nearly their target shares. The ``r``-th slot of a source takes the
 ``r``-th block of that source's documents, laid end to end in a shuffled
-order and started again when they run out.
+order and started again when they run out. What no slot names isn't in the mix.
 
 Only ids and sizes are shuffled. A source holding most rows is spread over
-many tasks: its running totals are summed in chunks.
+many tasks: its running totals are summed in chunks, and what is planned for
+it is joined in salted copies.
 """
 
 from __future__ import annotations
@@ -19,10 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.keys import running_total
-from agora.llm.text import count_below, word_count
+from agora.llm.text import word_count
 from agora.session import materialize
 
 GOLDEN = 1327217885  # 2**31 divided by the golden ratio
+CELLS = 4096
+SALTS = 64
+SURPLUS = 1 / 64
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float], most_passes: int) -> DataFrame:
@@ -49,58 +53,67 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
     """``source``, ``slot`` and ``block``: which source each slot takes from, and which of its blocks.
 
     Slots 0, -1, ... open the mix with one block of every source, so that
-    none is too small to be in it.
+    none is too small to be in it. The schedule is a little longer than the
+    mix, for sources that the points serve late; the others are done by then.
     """
     spark = targets.sparkSession
     total = targets.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
     upto = F.sum("target").over(Window.orderBy(F.asc_nulls_last("source"))) / F.lit(total or 1.0)
-    shares = targets.where("target > 0").select(upto.alias("upto"), "source")  # a row per source
-    listed = shares.agg(F.sort_array(F.collect_list(F.struct("upto", "source"))).alias("shares"))
+    shares = targets.where("target > 0").select("source", upto.alias("high")).withColumn(
+        "low", F.lag("high", 1, 0.0).over(Window.orderBy("high", F.asc_nulls_last("source"))))  # a row per source
+    # Points and shares meet in the cells of a grid, so no slot looks at all sources.
+    cell = lambda x: F.least(F.floor(x * CELLS), F.lit(CELLS - 1)).cast("int")
+    spread = shares.withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))))
     point = F.pmod(F.pmod("id", F.lit(1 << 31)) * GOLDEN, F.lit(1 << 31)) / float(1 << 31)
-    slots = spark.range(1, int(total // block_words) + 1).select(F.col("id").alias("slot"), point.alias("point"), listed.scalar().alias("shares"))
-    index = F.least(count_below(F.transform("shares", lambda s: s["upto"]), F.col("point")), F.size("shares") - 1)
-    drawn = slots.select(F.get("shares", index)["source"].alias("source"), "slot")
+    length = int(total * (1 + SURPLUS) // block_words) + 1 if total else 0
+    slots = spark.range(1, length + 1).select(F.col("id").alias("slot"), point.alias("point")).withColumn("cell", cell(F.col("point")))
+    drawn = slots.join(spread, "cell").where("low <= point and point < high").select("source", "slot")
     opening = shares.select("source", (1 - F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))).cast("long").alias("slot"))
     ranked = running_total(materialize(opening.union(drawn).withColumn("one", F.lit(1)), "slots"), ["source"], "slot", "one", "block")
     return ranked.select("source", "slot", F.col("block").cast("long"))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_passes: int = 3, block_words: int = 256,
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_passes: int = 3, block_words: int | None = None,
                 seed: int = 0) -> DataFrame:
     """The mix: a row for each part of a document that a slot takes.
 
     Columns: ``doc_id``, ``source``, ``digest`` (of id, source and text),
     ``row`` (a number for each input row), ``size`` (words), ``source_size``,
-    ``target``, ``slot``, ``first_word`` and ``n_words`` (the part taken). A
-    document that is not taken has one row with a null ``slot`` and no words;
-    so has a null or blank text. Each source gives exactly its rounded target.
-    Reruns give the same mix; repeated rows are documents of their own.
+    ``target``, ``slot``, ``first_word`` and ``n_words`` (the part taken). Sorted
+    by ``slot``, the rows are the mix in its order. Parts that no slot takes have
+    a null ``slot`` and no words; so has a null or blank text. A source gives as
+    many blocks as it has slots, up to its rounded target. Reruns give the same
+    mix; repeated rows are documents of their own.
+
+    ``block_words`` is the size of a block: by default a share of all words that
+    gives small corpora enough slots, and 256 for large ones.
     """
     sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                                     F.xxhash64("doc_id", "source", "text").alias("digest"))
                         .withColumn("row", F.monotonically_increasing_id()), "sizes")
     targets = materialize(source_targets(sized, weights, most_passes), "targets")
+    if block_words is None:
+        total = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
+        block_words = min(max(int(total) >> 17, 8), 256)
     slots = materialize(schedule(targets, block_words), "schedule")
-    counted = slots.groupBy("source").agg(F.count(F.lit(1)).alias("slots"))
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
-    plans = targets.join(counted, same(targets, counted), "left").select(
-        targets["source"], "source_size", "target", F.round("target").cast("long").alias("goal"),
-        F.greatest(F.ceil(F.round("target") / F.col("slots")), F.lit(1)).cast("long").alias("block_size"))
-    order = F.xxhash64(F.lit(seed), "digest")
-    placed = running_total(sized.withColumn("order", order), ["source"], "order", "size", "start")
-    planned = placed.join(plans, same(placed, plans), "left").drop(plans["source"])
+    placed = running_total(sized.withColumn("order", F.xxhash64(F.lit(seed), "digest")), ["source"], "order", "size", "start")
+    salted = placed.withColumn("salt", F.pmod("order", F.lit(SALTS)).cast("int"))
+    plans = targets.select(F.col("source").alias("planned"), "source_size", "target", F.round("target").cast("long").alias("goal"),
+                           F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("part"))
+    planned = salted.join(plans, salted["source"].eqNullSafe(plans["planned"]) & (salted["salt"] == plans["part"]), "left")
     # Laid end to end again and again, a document starts at start, start + source_size, ...
     begins = F.filter(F.transform(F.sequence(F.lit(0), F.lit(most_passes - 1)), lambda i: F.col("start") + i * F.col("source_size")),
                       lambda begin: (begin < F.col("goal")) & (F.col("size") > 0))
     passes = planned.withColumn("begin", F.explode_outer(begins))
     passes = passes.withColumn("end", F.least(F.col("begin") + F.col("size"), F.col("goal")))
-    blocks = F.when(F.col("begin").isNotNull(), F.sequence(F.expr("begin div block_size"), F.expr("(end - 1) div block_size")))
+    blocks = F.when(F.col("begin").isNotNull(), F.sequence(F.expr(f"begin div {block_words}"), F.expr(f"(end - 1) div {block_words}")))
     parts = passes.withColumn("block", F.explode_outer(blocks))
-    low = F.greatest("begin", F.col("block") * F.col("block_size"))
-    high = F.least("end", (F.col("block") + 1) * F.col("block_size"))
-    parts = parts.withColumns({"first_word": low - F.col("begin"), "n_words": F.coalesce(high - low, F.lit(0))})
-    return parts.join(slots, same(parts, slots) & (parts["block"] == slots["block"]), "left").select(
-        "doc_id", parts["source"], "digest", "row", "size", "source_size", "target", "slot", "first_word", "n_words")
+    low = F.greatest("begin", F.col("block") * block_words)
+    high = F.least("end", (F.col("block") + 1) * block_words)
+    parts = parts.withColumns({"first_word": low - F.col("begin"), "n_words": high - low})
+    return parts.join(slots, parts["source"].eqNullSafe(slots["source"]) & (parts["block"] == slots["block"]), "left").select(
+        "doc_id", parts["source"], "digest", "row", "size", "source_size", "target", "slot", "first_word",
+        F.when(F.col("slot").isNotNull(), F.col("n_words")).otherwise(0).alias("n_words"))
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
