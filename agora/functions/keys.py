@@ -33,22 +33,33 @@ def count_by(df: DataFrame, key: str, name: str, alias: str | None = None) -> Da
     return df.groupBy(F.col(key).alias(alias or key)).agg(F.count(F.lit(1)).alias(name))
 
 
-def first_per_key(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
-    """For each ``key``, the row with the lowest ``order`` value, as ``columns``.
+def one_of_copies(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each value of ``keys``, where rows equal in them are copies.
 
-    Uses ``min`` over a struct led by the order column, an aggregate with a
-    map-side step, so a key with many rows is not gathered on one task.
+    Text rides along in the rows; only the keys are compared.
     """
-    rest = [c for c in columns if c not in (key, order)]
-    picked = df.groupBy(key).agg(F.min(F.struct(order, *rest)).alias("_first"))
-    return picked.select(key, *[F.col(f"_first.{c}").alias(c) for c in [order, *rest]]).select(*columns)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    return df.withColumn("_copy", place).filter(F.col("_copy") == 1).drop("_copy")
 
 
-def latest_per_key(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
-    """For each ``key``, the row with the highest ``order`` value, as ``columns``."""
-    rest = [c for c in columns if c not in (key, order)]
-    picked = df.groupBy(key).agg(F.max(F.struct(order, *rest)).alias("_last"))
-    return picked.select(key, *[F.col(f"_last.{c}").alias(c) for c in [order, *rest]]).select(*columns)
+def _picked_per_key(df: DataFrame, key: str, order: str, pick) -> DataFrame:
+    """Rows of ``df`` whose ``order`` is the one that ``pick`` (a minimum or maximum) finds for their ``key``.
+
+    The aggregate sees numbers only and has a map-side step, so a key with many
+    rows isn't gathered on one task; the rows with their text are joined to it.
+    """
+    picked = df.groupBy(F.col(key).alias("_key")).agg(pick(order).alias("_order"))
+    return df.join(picked, (df[key] == picked["_key"]) & (df[order] == picked["_order"])).drop("_key", "_order")
+
+
+def first_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
+    """For each ``key``, the row with the lowest ``order``, which must be unique."""
+    return _picked_per_key(df, key, order, F.min)
+
+
+def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
+    """For each ``key``, the row with the highest ``order``; rows equal in both are copies and count once."""
+    return one_of_copies(_picked_per_key(df, key, order, F.max), [key, order])
 
 
 def all_of(conditions: list[Column]) -> Column:

@@ -7,9 +7,9 @@ overwrites every other column of that row, nulls included; an unknown id
 changes nothing. A save missing a required column is invalid and changes
 nothing.
 
-The last valid save per id is picked with ``max(struct(seq, ...))``, an
-aggregate with a map-side step, so an id saved many times is reduced before
-the shuffle. New ids are dense and follow ``seq`` order (see
+The last valid save per id is found by its number, an aggregate with a
+map-side step, so an id saved many times is reduced before the shuffle; only
+then is the save's text joined. New ids are dense and follow ``seq`` order (see
 ``number_in_order``), whatever the partitioning.
 """
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.keys import any_null, latest_per_key, number_in_order
+from agora.functions.keys import any_null, having_key, latest_per_key, number_in_order, one_of_copies
 from agora.sources import schemas as S
 from agora.sources.forum import Forum
 
@@ -44,56 +44,95 @@ def invalid_reason(table: str):
 
 def quarantine(changes: DataFrame, table: str) -> DataFrame:
     """The invalid saves of a batch, each with its reason."""
-    saves = distinct_saves(changes)
-    return saves.filter(invalid(table)).withColumn("reason", invalid_reason(table))
+    return distinct_saves(changes.filter(invalid(table))).withColumn("reason", invalid_reason(table))
 
 
 def latest_valid_updates(changes: DataFrame, table: str) -> DataFrame:
     """Per id, the valid update with the highest seq: (id, seq, value columns)."""
-    values = S.value_columns(table)
-    valid = distinct_saves(changes).filter(F.col("id").isNotNull() & ~invalid(table))
-    return latest_per_key(valid, "id", "seq", ["id", "seq", *values])
+    valid = changes.filter(F.col("id").isNotNull() & ~invalid(table))
+    return latest_per_key(valid.select("id", "seq", *S.value_columns(table)), "id", "seq")
 
 
 def update_existing(snapshot: DataFrame, changes: DataFrame, table: str) -> DataFrame:
     """The snapshot with each row replaced by its last valid update, exactly as given.
 
     Whole rows are replaced, so an update that sets a nullable column to
-    null does so. Ids absent from the snapshot add nothing. A snapshot with
-    the bookkeeping columns of ``agora.sources.state`` keeps them, and a row
-    that a later save has set stays.
+    null does so. Ids absent from the snapshot add nothing.
     """
     values = S.value_columns(table)
     latest = latest_valid_updates(changes, table).select(
-        F.col("id").alias("_u_id"), F.col("seq").alias("_u_seq"), *[F.col(c).alias(f"_u_{c}") for c in values])
+        F.col("id").alias("_u_id"), *[F.col(c).alias(f"_u_{c}") for c in values])
     joined = snapshot.join(latest, snapshot["id"] == latest["_u_id"], "left")
-    hit, marks = F.col("_u_seq").isNotNull(), []
-    if "_seq" in snapshot.columns:
-        hit = hit & (F.col("_seq").isNull() | (F.col("_u_seq") > F.col("_seq")))
-        marks = [F.greatest("_seq", "_u_seq").alias("_seq"), "_inserted"]
-    return joined.select("id", *[F.when(hit, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c) for c in values], *marks)
+    hit = F.col("_u_id").isNotNull()
+    return joined.select("id", *[F.when(hit, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c) for c in values])
 
 
-def insert_new(snapshot: DataFrame, changes: DataFrame, table: str) -> DataFrame:
-    """Valid inserts with their new ids M+1, M+2, ... in seq order (M = largest id, 0 if empty)."""
-    values = S.value_columns(table)
-    inserts = distinct_saves(changes).filter(F.col("id").isNull() & ~invalid(table)).select("seq", *values)
+def numbered_inserts(snapshot: DataFrame, changes: DataFrame, table: str, order: list[str]) -> DataFrame:
+    """(id, seq) of each valid insert: ids M+1, M+2, ... by ``order`` (M = largest id, 0 if none)."""
+    inserts = changes.filter(F.col("id").isNull() & ~invalid(table)).select(*order).distinct()
     largest = snapshot.select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
-    numbered = number_in_order(inserts, "seq")
-    return numbered.select((largest + F.col("position")).cast("bigint").alias("id"), "seq", *values)
+    return number_in_order(inserts, order).select((largest + F.col("position")).cast("bigint").alias("id"), "seq")
+
+
+def insert_new(snapshot: DataFrame, changes: DataFrame, table: str, order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Valid inserts with their new ids, numbered by ``order``, which must hold ``seq``."""
+    values = S.value_columns(table)
+    numbers = numbered_inserts(snapshot, changes, table, list(order))
+    inserts = changes.filter(F.col("id").isNull() & ~invalid(table)).select("seq", *values)
+    return one_of_copies(numbers.join(inserts, "seq"), ["seq"]).select("id", "seq", *values)
 
 
-def apply_changes(snapshot: DataFrame, changes: DataFrame, table: str) -> DataFrame:
-    """The snapshot after a change batch: updated rows plus valid inserts.
+def apply_changes(snapshot: DataFrame, changes: DataFrame, table: str, order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """The snapshot after a change batch: updated rows plus valid inserts, numbered by ``order``.
 
     Updates apply only to rows of the original snapshot, never to rows the
     same batch inserts.
     """
-    values = S.value_columns(table)
-    updated = update_existing(snapshot, changes, table)
-    marks = [F.col("seq").alias("_seq"), F.lit(True).alias("_inserted")] if "_seq" in snapshot.columns else []
-    inserted = insert_new(snapshot, changes, table).select("id", *values, *marks)
-    return updated.unionByName(inserted)
+    inserted = insert_new(snapshot, changes, table, order).select("id", *S.value_columns(table))
+    return update_existing(snapshot, changes, table).unionByName(inserted)
+
+
+def new_edges(changes: DataFrame, table: str) -> DataFrame:
+    """One row for each valid save of a follow or like batch; the same pair may be saved again."""
+    return changes.filter(~invalid(table)).select("seq", "user_id", "question_id").distinct().drop("seq")
+
+
+def dangling_rows(forum: Forum, table: str) -> DataFrame:
+    """Rows of ``table``, keys only, with a reference that names no row of ``forum``. A null reference names none and is fine."""
+    keys = [(column, parent) for name, column, parent in S.FOREIGN_KEYS if name == table]
+    rows = forum.table(table).select(*[column for column, _ in keys])
+    broken = F.lit(False)
+    for column, parent in keys:
+        ids = forum.table(parent).select(F.col("id").alias(f"_{column}"))
+        rows = rows.join(ids, rows[column] == ids[f"_{column}"], "left")
+        broken = broken | (F.col(column).isNotNull() & F.col(f"_{column}").isNull())
+    return rows.filter(broken).select(*[column for column, _ in keys])
+
+
+SUMMARY = ["rows_before", "rows_updated", "rows_inserted", "rows_after", "invalid_changes", "dangling_rows"]
+
+
+def refresh_summary(old: Forum, new: Forum, batches: dict[str, DataFrame]) -> DataFrame:
+    """What applying ``batches`` to ``old`` has done: a row per table of ``new``."""
+    counts = []
+    for table, batch in batches.items():
+        has_ids = table in S.ENTITY_TABLES
+        saves = batch.select("seq", (F.col("id") if has_ids else F.lit(None).cast("bigint")).alias("id"), invalid(table).alias("bad")).distinct()
+        updated = saves.filter("not bad and id is not null").select("id")
+        found = {
+            "rows_before": old.table(table),
+            "rows_updated": having_key(old.table(table).select("id"), "id", updated) if has_ids else None,
+            "rows_inserted": saves.filter("not bad and id is null"),
+            "rows_after": new.table(table),
+            "invalid_changes": saves.filter("bad"),
+            "dangling_rows": dangling_rows(new, table) if table != "users" else None,
+        }
+        counts += [rows.agg(F.count(F.lit(1)).alias("n")).select(F.lit(table).alias("table_name"), F.lit(name).alias("measure"), "n")
+                   for name, rows in found.items() if rows is not None]
+    stacked = counts[0]
+    for part in counts[1:]:
+        stacked = stacked.unionByName(part)
+    return stacked.groupBy("table_name").agg(*[F.sum(F.when(F.col("measure") == name, F.col("n")).otherwise(0)).alias(name) for name in SUMMARY])
 
 
 def classify(snapshot: DataFrame, changes: DataFrame, table: str) -> DataFrame:
@@ -148,10 +187,8 @@ def snapshot_diff(snapshot: DataFrame, changes: DataFrame, table: str) -> DataFr
 
 def latest_change_per_id(changes: DataFrame, table: str) -> DataFrame:
     """Per non-null id, its save with the highest seq, valid or not, as stored."""
-    columns = [c for c in S.CHANGE_SCHEMAS[table].names]
-    named = changes.filter(F.col("id").isNotNull())
-    ordered = ["id", "seq", *[c for c in columns if c not in ("id", "seq")]]
-    return latest_per_key(named, "id", "seq", ordered)
+    ordered = ["id", "seq", *[c for c in S.CHANGE_SCHEMAS[table].names if c not in ("id", "seq")]]
+    return latest_per_key(changes.filter(F.col("id").isNotNull()).select(*ordered), "id", "seq")
 
 
 def _all_saves(batches: dict[str, DataFrame]) -> DataFrame:
@@ -302,6 +339,24 @@ FROM user_changes c
 WHERE c.id IS NOT NULL AND c.seq = (SELECT MAX(seq) FROM user_changes x WHERE x.id = c.id)
 """
 
+def _refresh_sql(table: str) -> str:
+    saves, valid = _distinct_sql(table), _valid_sql(table)
+    after = apply_changes_sql(table) if table in S.ENTITY_TABLES else (
+        f"SELECT user_id, question_id FROM {table} UNION ALL SELECT user_id, question_id FROM {saves} WHERE {valid}")
+    updated = f"(SELECT COUNT(*) FROM {table} WHERE id IN (SELECT id FROM {saves} WHERE {valid}))" if table in S.ENTITY_TABLES else "0"
+    inserted = f"(SELECT COUNT(*) FROM {saves} WHERE {'id IS NULL AND ' if table in S.ENTITY_TABLES else ''}{valid})"
+    broken = " OR ".join(f"({c} IS NOT NULL AND {c} NOT IN (SELECT id FROM new_{p}))" for t, c, p in S.FOREIGN_KEYS if t == table)
+    return f"""
+SELECT '{table}' AS table_name, (SELECT COUNT(*) FROM {table}) AS rows_before, CAST({updated} AS BIGINT) AS rows_updated,
+       {inserted} AS rows_inserted, COUNT(*) AS rows_after, (SELECT COUNT(*) FROM {saves} WHERE NOT ({valid})) AS invalid_changes,
+       COUNT(*) FILTER (WHERE {broken or 'FALSE'}) AS dangling_rows
+FROM ({after})
+"""
+
+
+REFRESH_FORUM_SQL = ("WITH " + ", ".join(f"new_{t} AS ({apply_changes_sql(t)})" for t in S.ENTITY_TABLES)
+                     + " UNION ALL ".join(_refresh_sql(t) for t in S.LOAD_ORDER))
+
 _SAVES_SQL = " UNION ALL ".join(
     f"SELECT DISTINCT '{t}' AS table_name, seq, id, changed_at, received_at FROM {S.CHANGE_TABLES[t]}"
     for t in S.ENTITY_TABLES)

@@ -1,10 +1,9 @@
 """Jobs that write forum tables: load, reset, bulk load and change application.
 
-Every write goes through a ``SnapshotStore``: data is written to a new
-version folder, checked, and only then committed, so a rejected batch
-leaves the previous snapshot current and readable. Invalid saves are
-written to a quarantine table with their reason; check reports are written
-beside the snapshots.
+Every write goes to a new folder, is checked there, and only then becomes part
+of the next release of the forum (see ``agora.sources.releases``), so a
+rejected batch leaves the previous tables current and readable. Invalid saves
+are written to a quarantine folder with their reason.
 """
 
 from __future__ import annotations
@@ -14,12 +13,11 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import changes, integrity
+from agora.operators import changes, enforcement, integrity
 from agora.session import work_folder
 from agora.sources import schemas as S
 from agora.sources.forum import Forum, load_forum, read_changes, table_path
-from agora.sources.snapshots import PublishBlocked, SnapshotStore
-from agora.sources.state import current_state, state_schema
+from agora.sources.releases import ForumReleases, PublishBlocked
 
 
 def _counts(spark: SparkSession, frames: dict[str, DataFrame], name: str) -> DataFrame:
@@ -48,173 +46,168 @@ def load_forum_tables(spark: SparkSession, root: str) -> DataFrame:
     return counts.join(widths, "table_name").select("table_name", "row_count", "column_count")
 
 
-def open_store(spark: SparkSession, root: str, store_root: str | None = None) -> SnapshotStore:
-    """A store whose first version of each table is the forum under ``root``.
+def open_releases(spark: SparkSession, root: str) -> ForumReleases:
+    """Releases in a new folder that start with the forum exported to ``root``."""
+    return ForumReleases.of_export(spark, root, work_folder(spark, "forum"))
 
-    The source tables are registered by path, not copied.
-    """
-    store = SnapshotStore(spark, store_root or work_folder(spark, "forum-store"))
-    missing = {t: table_path(root, t) for t in S.LOAD_ORDER if store.latest_version(t) == 0}
-    if missing:
-        store.register(missing)
-    return store
-
-
-def current_forum(store: SnapshotStore) -> Forum:
-    """The tables as they are now, with what streams have committed."""
-    return Forum(**{t: current_state(store, t).select(*s.names) for t, s in S.TABLE_SCHEMAS.items()})
 
+def reset_tables(releases: ForumReleases) -> DataFrame:
+    """Publish five empty tables and count their rows.
 
-def reset_tables(store: SnapshotStore) -> DataFrame:
-    """Publish empty versions of the five tables, children before parents.
-
-    Running it again on empty tables succeeds and gives the same result.
+    They are emptied together, so no row ever points at one that is gone.
+    Running it again succeeds and gives the same result.
     """
-    spark = store.spark
-    for table in S.RESET_ORDER:
-        store.publish(table, spark.createDataFrame([], S.TABLE_SCHEMAS[table]))
-    frames = {t: store.read(t, schema=S.TABLE_SCHEMAS[t]) for t in S.LOAD_ORDER}
-    return _counts(spark, frames, "row_count")
+    spark = releases.spark
+    releases.publish({name: [releases.write(spark.createDataFrame([], S.TABLE_SCHEMAS[name]), name)] for name in S.RESET_ORDER})
+    return _counts(spark, releases.forum().tables(), "row_count")
 
 
 def reset_forum_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Empty all five tables of a store opened on ``root`` and read their counts back.
+    """Empty all five tables of the forum under ``root`` in a new release and read their counts back.
 
     The stored tables are opened first: a missing one, or one without its
     declared columns and types, fails before anything changes.
     """
     load_forum(spark, root)
-    return reset_tables(open_store(spark, root))
+    return reset_tables(open_releases(spark, root))
 
 
-def bulk_load(store: SnapshotStore, source: Forum) -> DataFrame:
-    """Load the source tables into emptied targets, parents first, exactly as given.
+def bulk_load(releases: ForumReleases, source: Forum) -> DataFrame:
+    """Load the source tables into empty ones, parents first, exactly as given.
 
     Entity tables are written sorted by id inside each file, so Parquet
     statistics let later id lookups skip row groups.
     """
-    reset_tables(store)
-    loaded = {}
-    for table in S.LOAD_ORDER:
-        sort_by = "id" if table in S.ENTITY_TABLES else None
-        store.publish(table, source.table(table), sort_by=sort_by)
-        loaded[table] = store.read(table, schema=S.TABLE_SCHEMAS[table])
-    return _counts(store.spark, loaded, "rows_loaded")
+    releases.publish({name: [releases.write(source.table(name), name)] for name in S.LOAD_ORDER})
+    return _counts(releases.spark, releases.forum().tables(), "rows_loaded")
 
 
 def bulk_load_forum(spark: SparkSession, root: str) -> DataFrame:
-    """Load the forum under ``root`` into a fresh store and report rows loaded per table."""
-    return bulk_load(SnapshotStore(spark, work_folder(spark, "forum-load")), load_forum(spark, root))
+    """Load the forum under ``root`` into new tables and report rows loaded per table."""
+    return bulk_load(ForumReleases(spark, work_folder(spark, "forum")), load_forum(spark, root))
 
 
-def publish_checked(store: SnapshotStore, table: str, result: DataFrame, forum: Forum) -> DataFrame:
-    """Stage ``result`` as the next version of ``table``, check it, then commit it.
+def publish_checked(releases: ForumReleases, changed: dict[str, list[str]]) -> Forum:
+    """Check the tables that consist of the folders of ``changed``, then release them together.
 
-    The table's not-null, primary-key and foreign-key rules run on the staged
-    data; the report is written beside the snapshots. Not-null or key
-    violations block the commit and raise ``PublishBlocked``; foreign-key
-    violations are reported (the forum allows dangling references).
+    Their not-null, primary-key and foreign-key rules run on the written data
+    and the report is kept beside it. Not-null or key violations raise
+    ``PublishBlocked`` and the current release stays; foreign-key violations
+    are only reported (the forum allows dangling references).
     """
-    schema = S.TABLE_SCHEMAS[table]
-    columns = [c for c in state_schema(table).names if c in result.columns]
-    version, path = store.stage(table, result.select(*columns), sort_by="id")
-    staged = store.spark.read.schema(schema).parquet(path)
-    checked = dataclasses.replace(forum, **{table: staged})
-    report = integrity.integrity_report(checked, only=[table])
-    report_path = store.new_folder("reports", table, version)
-    report.write.parquet(report_path)
-    blocking = integrity.publishable(store.spark.read.parquet(report_path)).collect()
+    spark = releases.spark
+    staged = {name: spark.read.schema(S.TABLE_SCHEMAS[name]).parquet(*folders) for name, folders in changed.items()}
+    report = integrity.integrity_report(dataclasses.replace(releases.forum(), **staged), only=list(changed))
+    written = spark.read.parquet(releases.write(report, "report"))
+    blocking = integrity.publishable(written).collect()
     if blocking:
-        raise PublishBlocked(f"table {table}: " + ", ".join(
-            f"{r['rule']} {r['column_name']}: {r['violations']}" for r in blocking))
-    store.commit_staged(table, version, path)
-    return staged
+        raise PublishBlocked(", ".join(f"{r.table_name}: {r.rule} {r.column_name}: {r.violations}" for r in blocking))
+    releases.publish(changed)
+    return releases.forum()
 
 
-def apply_table_changes(store: SnapshotStore, table: str, batch: DataFrame) -> DataFrame:
-    """Apply a change batch to the current version of ``table`` and publish the result.
+def stage_changes(releases: ForumReleases, table: str, batch: DataFrame) -> list[str]:
+    """Write what ``table`` becomes with a change batch, and its invalid saves apart; return the table's folders.
 
-    Repeated deliveries count once; invalid saves go to the quarantine table
-    with their reason; the result is checked before it is committed.
+    An edge table keeps its folders and gets one more with the new rows.
     """
-    forum = current_forum(store)
-    quarantined = changes.quarantine(batch, table)
-    quarantined.write.parquet(store.new_folder("quarantine", table, store.latest_version(table) + 1))
-    result = changes.apply_changes(current_state(store, table), batch, table)
-    return publish_checked(store, table, result, forum)
+    releases.write(changes.quarantine(batch, table), f"quarantine-{table}")
+    if table in S.EDGE_TABLES:
+        return [*releases.folders(table), releases.write(changes.new_edges(batch, table), table)]
+    return [releases.write(changes.apply_changes(releases.read(table), batch, table), table)]
+
 
+def apply_table_changes(releases: ForumReleases, table: str, batch: DataFrame) -> DataFrame:
+    """Apply a change batch to the current ``table`` and release the result.
 
-def _apply_job(spark: SparkSession, root: str, table: str) -> DataFrame:
-    store = open_store(spark, root)
-    return apply_table_changes(store, table, read_changes(spark, root, table))
+    Repeated deliveries count once; invalid saves go to a quarantine folder
+    with their reason; the result is checked before it is released.
+    """
+    return publish_checked(releases, {table: stage_changes(releases, table, batch)}).table(table)
 
 
 def apply_user_changes(spark: SparkSession, root: str) -> DataFrame:
-    return _apply_job(spark, root, "users")
+    return apply_table_changes(open_releases(spark, root), "users", read_changes(spark, root, "users"))
 
 
 def apply_question_changes(spark: SparkSession, root: str) -> DataFrame:
-    return _apply_job(spark, root, "questions")
+    return apply_table_changes(open_releases(spark, root), "questions", read_changes(spark, root, "questions"))
 
 
 def apply_reply_changes(spark: SparkSession, root: str) -> DataFrame:
-    return _apply_job(spark, root, "replies")
+    return apply_table_changes(open_releases(spark, root), "replies", read_changes(spark, root, "replies"))
 
 
-def update_table(store: SnapshotStore, table: str, batch: DataFrame) -> DataFrame:
-    """Apply only the updates of a batch and publish the result as a new version."""
-    forum = current_forum(store)
-    result = changes.update_existing(current_state(store, table), batch, table)
-    return publish_checked(store, table, result, forum)
-
-
-def _update_job(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return update_table(open_store(spark, root), table, read_changes(spark, root, table))
+def update_table(releases: ForumReleases, table: str, batch: DataFrame) -> DataFrame:
+    """Apply only the updates of a batch and release the result."""
+    result = changes.update_existing(releases.read(table), batch, table)
+    return publish_checked(releases, {table: [releases.write(result, table)]}).table(table)
 
 
 def update_existing_users(spark: SparkSession, root: str) -> DataFrame:
-    return _update_job(spark, root, "users")
+    return update_table(open_releases(spark, root), "users", read_changes(spark, root, "users"))
 
 
 def update_existing_questions(spark: SparkSession, root: str) -> DataFrame:
-    return _update_job(spark, root, "questions")
+    return update_table(open_releases(spark, root), "questions", read_changes(spark, root, "questions"))
 
 
 def update_existing_replies(spark: SparkSession, root: str) -> DataFrame:
-    return _update_job(spark, root, "replies")
+    return update_table(open_releases(spark, root), "replies", read_changes(spark, root, "replies"))
 
 
-def insert_rows(store: SnapshotStore, table: str, batch: DataFrame) -> DataFrame:
+def insert_rows(releases: ForumReleases, table: str, batch: DataFrame) -> DataFrame:
     """Give each valid insert its new id and append the rows to ``table``.
 
-    The new version is the current rows plus the inserted rows. Returns the
-    inserts with their ids and seq, read back from what was written.
+    Only the new rows are written; the table's next release is its present
+    folders and theirs. Returns the inserts with their ids and seq.
     """
-    forum = current_forum(store)
-    inserted = changes.insert_new(forum.table(table), batch, table)
-    staged_path = store.new_folder("inserts", table, store.latest_version(table) + 1)
-    inserted.write.parquet(staged_path)
-    written = store.spark.read.parquet(staged_path)
-    appended = current_state(store, table).unionByName(written.select(
-        *S.TABLE_SCHEMAS[table].names, F.col("seq").alias("_seq"), F.lit(True).alias("_inserted")))
-    publish_checked(store, table, appended, forum)
-    return written
-
-
-def _insert_job(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return insert_rows(open_store(spark, root), table, read_changes(spark, root, table))
+    added = releases.write(changes.insert_new(releases.read(table), batch, table), table)
+    publish_checked(releases, {table: [*releases.folders(table), added]})
+    return releases.spark.read.parquet(added)
 
 
 def insert_new_users(spark: SparkSession, root: str) -> DataFrame:
-    return _insert_job(spark, root, "users")
+    return insert_rows(open_releases(spark, root), "users", read_changes(spark, root, "users"))
 
 
 def insert_new_questions(spark: SparkSession, root: str) -> DataFrame:
-    return _insert_job(spark, root, "questions")
+    return insert_rows(open_releases(spark, root), "questions", read_changes(spark, root, "questions"))
 
 
 def insert_new_replies(spark: SparkSession, root: str) -> DataFrame:
-    return _insert_job(spark, root, "replies")
+    return insert_rows(open_releases(spark, root), "replies", read_changes(spark, root, "replies"))
+
+
+def refresh(releases: ForumReleases, batches: dict[str, DataFrame]) -> DataFrame:
+    """Apply the change batches of all five tables, check the results and release them together.
+
+    Returns a row per table: rows before and after, rows updated and inserted,
+    invalid changes and dangling rows. Dangling rows are reported, not removed.
+    Until the one release at the end, all five old tables stay current.
+    """
+    old = releases.forum()
+    new = publish_checked(releases, {name: stage_changes(releases, name, batches[name]) for name in S.LOAD_ORDER})
+    return changes.refresh_summary(old, new, batches)
+
+
+def refresh_forum(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the whole forum under ``root`` up to date in one new release, and say what changed."""
+    return refresh(open_releases(spark, root), {name: read_changes(spark, root, name) for name in S.LOAD_ORDER})
+
+
+def enforce_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Split the forum under ``root`` into one that keeps every foreign key and the rows set aside for it.
+
+    The kept rows are written as five tables of a forum folder, those set
+    aside beside it; the latter are returned.
+    """
+    folder = work_folder(spark, "enforced")
+    kept, aside = enforcement.enforce_foreign_keys(load_forum(spark, root))
+    for name, table in kept.tables().items():
+        table.write.parquet(table_path(f"{folder}/forum", name))
+    aside.write.parquet(f"{folder}/set-aside")
+    return spark.read.parquet(f"{folder}/set-aside")
 
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
@@ -234,5 +227,3 @@ RESET_FORUM_TABLES_SQL = " UNION ALL ".join(
 
 BULK_LOAD_FORUM_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS rows_loaded FROM {t}" for t in S.TABLE_SCHEMAS)
-
-__all__ = ["PublishBlocked"]

@@ -72,7 +72,7 @@ def load_forum(spark: SparkSession, root: str) -> Forum:
 
 
 def read_changes(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read the change batch of an entity table ('users', 'questions' or 'replies')."""
+    """Read the change batch of one of the five tables."""
     name = S.CHANGE_TABLES[table]
     return read_table(spark, table_path(root, name), name, S.CHANGE_SCHEMAS[table])
 

@@ -87,14 +87,22 @@ CHANGE_SCHEMAS: dict[str, T.StructType] = {
         ("seq", LONG), ("id", LONG), ("question_id", LONG), ("parent_id", LONG),
         ("user_id", LONG), ("body", STRING), *_CHANGE_TAIL,
     ),
+    # Edges have no id: each save adds one.
+    "question_follows": _schema(("seq", LONG), ("user_id", LONG), ("question_id", LONG), *_CHANGE_TAIL),
+    "question_likes": _schema(("seq", LONG), ("user_id", LONG), ("question_id", LONG), *_CHANGE_TAIL),
+}
+CHANGE_TABLES = {
+    "users": "user_changes", "questions": "question_changes", "replies": "reply_changes",
+    "question_follows": "follow_changes", "question_likes": "like_changes",
 }
-CHANGE_TABLES = {"users": "user_changes", "questions": "question_changes", "replies": "reply_changes"}
 
 # Columns a save must carry to be valid, per target table.
 CHANGE_REQUIRED: dict[str, list[str]] = {
     "users": ["fname", "lname"],
     "questions": ["title", "user_id"],
     "replies": ["question_id", "user_id"],
+    "question_follows": ["user_id", "question_id"],
+    "question_likes": ["user_id", "question_id"],
 }
 
 

@@ -1,134 +1,67 @@
-"""Applying change batches continuously as they arrive.
-
-The change table is read as a stream and each micro-batch is applied in
-``foreachBatch``. The published snapshot of a table is a full base version
-plus a log of deltas: every micro-batch commits one delta holding only the
-rows it changed or inserted, so it writes in proportion to the batch, not
-the table. It reads the rows of the ids it updates (handed to the scan as a
-pushed id list when there are few) and the rows already created by inserts;
-the largest id of a full version is scanned once and then only the log's.
-Every ``COMPACT_EVERY`` batches the base
-and the log are folded into a new full version. Readers see base rows not
-overridden by the log, plus each id's latest logged row.
-
-Deltas and full versions are committed through the store's manifest under
-the micro-batch id; the stream's checkpoint records which batches are done,
-and a batch replayed after a restart finds its delta already committed and
-is skipped, so every change is applied exactly once.
-
-Rows carry two bookkeeping columns next to the declared ones: ``_seq``, the
-seq of the save that last set the row (null for rows of the original
-snapshot), and ``_inserted``, true for rows created by inserts. They make
-late and repeated deliveries harmless: an update applies only if its seq is
-higher than the row's ``_seq``, updates never touch inserted rows, and an
-insert whose seq already created a row is not inserted again. Inserts get
-ids above the largest id so far, in arrival order (received_at, then seq).
+"""Change batches applied continuously as they arrive.
+
+The change table is read as a stream and its saves go to a log of Parquet
+files, valid ones apart from invalid ones with their reason. Spark's file sink
+and the stream's checkpoint record which batches are done, so a restart resumes
+where it stopped and each save is in the log exactly as often as it was
+delivered.
+
+The table's current rows are its snapshot with the log applied: saves of one
+``seq`` count once, the highest ``seq`` per id wins whenever it arrived, and
+inserts get their ids in arrival order. They follow from the log alone, so they
+are current after every batch and don't depend on where the stream was stopped.
+A later release of the forum can take them in, and a new log then starts on it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from agora.functions.keys import number_in_order
 from agora.operators import changes
-from agora.plans.writes import open_store
 from agora.session import work_folder
 from agora.sources import schemas as S
-from agora.sources.snapshots import SnapshotStore, log_of
-from agora.sources.state import current_state, deltas, full_version
+from agora.sources.forum import read_table, table_path
 from agora.streaming.sources import change_stream
 
-COMPACT_EVERY = 16
-
-
-def _largest_id(store: SnapshotStore, table: str) -> int:
-    base, held = full_version(store, table)
-    largest = int(base.agg(F.max("id")).collect()[0][0] or 0)
-    log = deltas(store, table, held)
-    logged = int(log.agg(F.max("id")).collect()[0][0] or 0) if log is not None else 0
-    return max(largest, logged)
-
-
-def _inserted_seqs(store: SnapshotStore, table: str) -> DataFrame:
-    """Seqs of saves that already created rows (a filter the Parquet scans push down)."""
-    base, held = full_version(store, table)
-    done = base.filter(F.col("_inserted")).select("_seq")
-    log = deltas(store, table, held)
-    if log is not None:
-        done = done.unionByName(log.filter(F.col("_inserted")).select("_seq"))
-    return done
-
-
-def apply_batch(store: SnapshotStore, table: str, batch: DataFrame, batch_id: int,
-                compact_every: int = COMPACT_EVERY) -> None:
-    """Apply one micro-batch of saves and commit its delta."""
-    tag = f"batch-{batch_id:09d}"
-    if store.has_tag(log_of(table), tag):
-        return
-    values = S.value_columns(table)
-    saves = changes.distinct_saves(batch)
-    bad = saves.filter(changes.invalid(table)).withColumn("reason", changes.invalid_reason(table))
-    bad.write.mode("overwrite").parquet(f"{store.root}/quarantine/{table}/{tag}")
-
-    latest = changes.latest_valid_updates(saves, table).select(
-        F.col("id").alias("_u_id"), F.col("seq").alias("_u_seq"), *[F.col(c).alias(f"_u_{c}") for c in values])
-    touched = current_state(store, table, latest.select(F.col("_u_id").alias("id")))
-    joined = touched.join(latest, touched["id"] == latest["_u_id"], "inner")
-    wins = (~F.col("_inserted") & (F.col("_seq").isNull() | (F.col("_u_seq") > F.col("_seq"))))
-    updated = joined.filter(wins).select(
-        "id", *[F.col(f"_u_{c}").alias(c) for c in values], F.col("_u_seq").alias("_seq"), "_inserted")
-
-    inserts = saves.filter(F.col("id").isNull() & ~changes.invalid(table)).select("seq", "received_at", *values)
-    done = _inserted_seqs(store, table).select(F.col("_seq").alias("_done"))
-    fresh = inserts.join(done, inserts["seq"] == done["_done"], "left_anti")
-    largest = F.lit(_largest_id(store, table)).cast("bigint")
-    numbered = number_in_order(fresh, ["received_at", "seq"])
-    added = numbered.select((largest + F.col("position")).cast("bigint").alias("id"), *values,
-                            F.col("seq").alias("_seq"), F.lit(True).alias("_inserted"))
-    delta = updated.unionByName(added).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-    store.publish_tagged(log_of(table), delta, tag, sort_by="id")
-    if (batch_id + 1) % compact_every == 0:
-        compact(store, table, batch_id)
-
-
-def compact(store: SnapshotStore, table: str, batch_id: int) -> None:
-    """Fold the base and the log up to ``batch_id`` into a new full version."""
-    store.publish_tagged(table, current_state(store, table), f"batch-{batch_id:09d}", sort_by="id")
-
-
-def run_change_stream(spark: SparkSession, root: str, table: str, work: str | None = None,
-                      files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> SnapshotStore:
-    """Consume everything the change table holds now and return the store.
-
-    Runs with an ``availableNow`` trigger: every file present is processed
-    in micro-batches and the query stops. Calling it again with the same
-    ``work`` folder resumes from the stream checkpoint.
+ARRIVAL = ("received_at", "seq")
+
+
+def run_change_stream(spark: SparkSession, root: str, table: str, work: str | None = None, files_per_batch: int = 1) -> str:
+    """Log everything that the change table of ``table`` holds now; return the folder of the log.
+
+    Every file present is processed in micro-batches, then the query stops.
+    Calling it again with the same ``work`` folder resumes from its checkpoint.
     """
     work = work or work_folder(spark, f"stream-{table}")
-    store = open_store(spark, root, f"{work}/store")
-    stream = change_stream(spark, root, table, files_per_batch)
-    query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: apply_batch(store, table, df, batch_id, compact_every))
-             .option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True)
-             .start())
+    saves = change_stream(spark, root, table, files_per_batch).withColumns(
+        {"reason": changes.invalid_reason(table), "valid": ~changes.invalid(table)})
+    query = (saves.writeStream.format("parquet").partitionBy("valid")
+             .option("path", f"{work}/saves").option("checkpointLocation", f"{work}/checkpoint")
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    return store
+    return work
+
+
+def logged_saves(spark: SparkSession, work: str, table: str) -> DataFrame:
+    """The saves logged so far; ``valid`` is false for those in quarantine, and ``reason`` says why."""
+    schema = T.StructType([*S.CHANGE_SCHEMAS[table].fields, T.StructField("reason", T.StringType()), T.StructField("valid", T.BooleanType())])
+    return spark.read.schema(schema).parquet(f"{work}/saves")
 
 
-def current_snapshot(store: SnapshotStore, table: str) -> DataFrame:
-    """The published snapshot with its declared columns."""
-    return current_state(store, table).select(*S.TABLE_SCHEMAS[table].names)
+def current_table(spark: SparkSession, root: str, work: str, table: str) -> DataFrame:
+    """The rows of ``table`` as they are after all logged saves."""
+    snapshot = read_table(spark, table_path(root, table), table, S.TABLE_SCHEMAS[table])
+    return changes.apply_changes(snapshot, logged_saves(spark, work, table).filter("valid"), table, ARRIVAL)
 
 
 def stream_user_changes(spark: SparkSession, root: str) -> DataFrame:
-    return current_snapshot(run_change_stream(spark, root, "users"), "users")
+    return current_table(spark, root, run_change_stream(spark, root, "users"), "users")
 
 
 def stream_question_changes(spark: SparkSession, root: str) -> DataFrame:
-    return current_snapshot(run_change_stream(spark, root, "questions"), "questions")
+    return current_table(spark, root, run_change_stream(spark, root, "questions"), "questions")
 
 
 def stream_reply_changes(spark: SparkSession, root: str) -> DataFrame:
-    return current_snapshot(run_change_stream(spark, root, "replies"), "replies")
+    return current_table(spark, root, run_change_stream(spark, root, "replies"), "replies")

@@ -8,11 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from agora.operators import changes
+from agora.operators import changes, finders
 from agora.plans import writes
 from agora.sources import schemas as S
 from agora.sources.forum import SchemaMismatch, load_forum
-from agora.sources.snapshots import PublishBlocked, SnapshotStore
+from agora.sources.releases import ForumReleases, PublishBlocked
 from tests.conftest import rows, seed_forum
 
 T0 = dt.datetime(2026, 3, 2, 12, 0, 0)
@@ -114,42 +114,96 @@ def test_late_and_hourly(spark):
     assert hourly == [("users", dt.datetime(2026, 3, 2, 18, 0), 2, 1, 1)]
 
 
-def test_store_keeps_previous_versions_and_blocks_bad_publish(spark):
-    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="agora-store-"))
+def new_releases(spark):
+    return ForumReleases(spark, tempfile.mkdtemp(prefix="agora-releases-"))
+
+
+def test_releases_keep_previous_tables_and_block_bad_ones(spark):
+    releases = new_releases(spark)
     forum = seed_forum(spark)
-    writes.bulk_load(store, forum)
-    assert store.read("users").count() == 3
+    writes.bulk_load(releases, forum)
     bad = forum.users.unionByName(spark.createDataFrame([(1, "Dup", "Row")], S.USERS))
-    with pytest.raises(PublishBlocked):
-        writes.publish_checked(store, "users", bad, writes.current_forum(store))
-    assert store.read("users").count() == 3
-    before = store.latest_version("users")
-    writes.apply_table_changes(store, "users", user_batch(spark, [(1, None, "N", "M", 0, 1)]))
-    assert store.read("users").count() == 4
-    assert store.read("users", before).count() == 3
+    with pytest.raises(PublishBlocked, match="users: primary_key id: 2"):
+        writes.publish_checked(releases, {"users": [releases.write(bad, "users")]})
+    before = releases.latest
+    assert releases.read("users").count() == 3
+    writes.apply_table_changes(releases, "users", user_batch(spark, [(1, None, "N", "M", 0, 1)]))
+    reopened = ForumReleases.open(spark, releases.folder)
+    assert reopened.read("users").count() == 4
+    assert reopened.read("users", before).count() == 3
+
+
+def test_an_insert_writes_only_its_own_rows(spark):
+    releases = new_releases(spark)
+    writes.bulk_load(releases, seed_forum(spark))
+    before = releases.folders("users")
+    writes.insert_rows(releases, "users", user_batch(spark, [(9, None, "N", "M", 0, 1), (9, None, "N", "M", 0, 1)]))
+    assert releases.folders("users")[:-1] == before
+    assert [tuple(r) for r in spark.read.parquet(releases.folders("users")[-1]).collect()] == [(4, 9, "N", "M")]
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_no_aggregate_sees_text(spark):
+    forum = seed_forum(spark)
+    saves = spark.createDataFrame([(1, 10, "t", "b", 1, T0, T0)], S.CHANGE_SCHEMAS["questions"])
+    for df in (changes.apply_changes(forum.questions, saves, "questions"), finders.first_authored_question(forum)):
+        aggregates = [line for line in plan(df).splitlines() if "Aggregate" in line]
+        assert aggregates and not any("body" in line or "title" in line for line in aggregates)
 
 
 def test_reset_is_repeatable_and_next_insert_gets_one(spark):
-    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="agora-store-"))
-    writes.bulk_load(store, seed_forum(spark))
-    first = rows(writes.reset_tables(store))
-    second = rows(writes.reset_tables(store))
+    releases = new_releases(spark)
+    writes.bulk_load(releases, seed_forum(spark))
+    first = rows(writes.reset_tables(releases))
+    second = rows(writes.reset_tables(releases))
     assert first == second == [(t, 0) for t in sorted(S.TABLE_SCHEMAS)]
-    inserted = writes.insert_rows(store, "users", user_batch(spark, [(5, None, "A", "B", 0, 1)]))
+    inserted = writes.insert_rows(releases, "users", user_batch(spark, [(5, None, "A", "B", 0, 1)]))
     assert [r.id for r in inserted.collect()] == [1]
 
 
 def test_bulk_load_round_trip(spark, data_dir):
     source = load_forum(spark, f"{data_dir}/odd")
-    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="agora-store-"))
-    loaded = dict(writes.bulk_load(store, source).collect())
+    releases = new_releases(spark)
+    loaded = dict(writes.bulk_load(releases, source).collect())
     for table in S.TABLE_SCHEMAS:
         assert loaded[table] == source.table(table).count()
-        back = store.read(table, schema=S.TABLE_SCHEMAS[table])
+        back = releases.read(table)
         assert back.exceptAll(source.table(table)).count() == 0
         assert source.table(table).exceptAll(back).count() == 0
 
 
+def edge_batch(spark, pairs):
+    return spark.createDataFrame([(seq, u, q, T0, T0) for seq, u, q in pairs], S.CHANGE_SCHEMAS["question_likes"])
+
+
+def test_refresh_releases_all_tables_or_none(spark, batch):
+    releases = new_releases(spark)
+    writes.bulk_load(releases, seed_forum(spark))
+    batches = {
+        "users": batch,
+        "questions": spark.createDataFrame([(1, 10, "Sharper", None, 2, T0, T0), (2, None, "New", None, 77, T0, T0),
+                                            (3, None, None, "x", 1, T0, T0)], S.CHANGE_SCHEMAS["questions"]),
+        "replies": spark.createDataFrame([], S.CHANGE_SCHEMAS["replies"]),
+        "question_follows": edge_batch(spark, [(1, 1, 10), (1, 1, 10), (2, 1, 10), (3, None, 10)]),
+        "question_likes": edge_batch(spark, [(1, 55, 10), (2, 4, 14)]),
+    }
+    got = {r.table_name: tuple(r)[1:] for r in writes.refresh(releases, batches).collect()}
+    # before, updated, inserted, after, invalid, dangling
+    assert got == {"users": (3, 2, 2, 5, 1, 0), "questions": (4, 1, 1, 5, 1, 2), "replies": (7, 0, 0, 7, 0, 2),
+                   "question_follows": (5, 0, 2, 7, 1, 1), "question_likes": (7, 0, 2, 9, 0, 2)}
+    assert releases.latest == 2
+    before = {name: rows(releases.read(name).na.fill("").na.fill(-1)) for name in S.TABLE_SCHEMAS}
+    damaged = releases.write(spark.createDataFrame([(1, 10, None, None, 1, "twice")] * 2, "x int, id long, parent_id long, question_id long, user_id long, body string").drop("x"), "replies")
+    with pytest.raises(PublishBlocked):
+        writes.publish_checked(releases, {**{t: releases.folders(t, 1) for t in S.TABLE_SCHEMAS}, "replies": [damaged]})
+    reopened = ForumReleases.open(spark, releases.folder)
+    assert reopened.latest == 2
+    assert before == {name: rows(reopened.read(name).na.fill("").na.fill(-1)) for name in S.TABLE_SCHEMAS}
+
+
 @pytest.mark.parametrize("damage, table", [
     (lambda df: df.withColumn("user_id", F.col("user_id").cast("string")), "questions"),
     (lambda df: df.drop("parent_id"), "replies"),

@@ -42,19 +42,17 @@ def deliver(data_dir: str, root: str, table: str, parts: int, upto: int) -> None
             os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
 
 
-@pytest.mark.parametrize("compact_every", [16, 2])
-def test_user_changes_resume(spark, data_dir, duck, compact_every):
+def test_user_changes_resume(spark, data_dir, duck):
     root = split_copy(data_dir, {"user_changes": 3})
     work = tempfile.mkdtemp(prefix="agora-stream-work-")
-    deliver(data_dir, root, "user_changes", 3, 1)
-    change_streams.run_change_stream(spark, root, "users", work, compact_every=compact_every)
-    deliver(data_dir, root, "user_changes", 3, 3)
-    store = change_streams.run_change_stream(spark, root, "users", work, compact_every=compact_every)
-    resumed = change_streams.current_snapshot(store, "users")
     expected = duck("odd").execute(changes.STREAM_USER_CHANGES_SQL).fetchall()
-    assert _sorted(resumed.collect()) == _sorted(expected)
-    assert len(store.paths("users_log")) == 3
-    assert len(store.paths("users")) == (2 if compact_every == 2 else 1)
+    for delivered in (1, 3):
+        deliver(data_dir, root, "user_changes", 3, delivered)
+        assert change_streams.run_change_stream(spark, root, "users", work) == work
+        logged = change_streams.logged_saves(spark, work, "users")
+        assert logged.count() == sum(pq.read_metadata(f"{root}/user_changes.parquet/part-{k:03d}.parquet").num_rows for k in range(delivered))
+        assert logged.filter("valid = (fname is null or lname is null) or valid = (reason is not null)").isEmpty()
+    assert _sorted(change_streams.current_table(spark, root, work, "users").collect()) == _sorted(expected)
 
 
 def test_reply_changes_in_one_run(spark, data_dir, duck):
@@ -115,13 +113,13 @@ def test_a_slower_table_loses_no_hourly_counts(spark, data_dir, duck):
         duck("odd").execute(hourly.STREAM_CHANGES_PER_HOUR_SQL).fetchall())
 
 
-def test_a_batch_write_keeps_what_a_stream_has_committed(spark, data_dir):
+def test_a_release_takes_in_what_a_stream_has_logged(spark, data_dir):
     root = f"{data_dir}/odd"
-    store = change_streams.run_change_stream(spark, root, "users")
-    streamed = {r.id for r in change_streams.current_snapshot(store, "users").collect()}
+    releases = writes.open_releases(spark, root)
+    work = change_streams.run_change_stream(spark, root, "users")
+    writes.publish_checked(releases, {"users": [releases.write(change_streams.current_table(spark, root, work, "users"), "users")]})
+    streamed = {r.id for r in releases.read("users").collect()}
     batch = spark.read.parquet(f"{root}/user_changes.parquet").filter("id is null and fname is not null and lname is not null")
-    added = {r.id for r in writes.insert_rows(store, "users", batch).collect()}
-    now = [r.id for r in change_streams.current_snapshot(store, "users").collect()]
+    added = {r.id for r in writes.insert_rows(releases, "users", batch).collect()}
     assert added and min(added) == max(streamed) + 1
-    assert set(now) == streamed | added
-    assert {r.id for r in writes.current_forum(store).users.collect()} == set(now)
+    assert {r.id for r in releases.forum().users.collect()} == streamed | added
