@@ -34,3 +34,33 @@ def name_key(column: Column | str) -> Column:
     Arrow-batched pandas function; grouping and counting stay in Spark.
     """
     return _name_key_udf()(F.col(column) if isinstance(column, str) else column)
+
+
+def _make_fold():
+    def fold(text):
+        import unicodedata
+
+        return text and unicodedata.normalize("NFC", unicodedata.normalize("NFC", text).casefold())
+
+    return fold
+
+
+# A text without differences of case and of composed or decomposed characters.
+fold = _make_fold()
+
+
+@lru_cache(maxsize=1)
+def _fold_udf():
+    # As above, the code itself is sent to the workers.
+    fold_one = _make_fold()
+
+    def fold_all(values):
+        return values.map(fold_one)
+
+    return F.pandas_udf(fold_all, T.StringType())
+
+
+def folded(text: Column) -> Column:
+    """``fold`` as a column. ASCII text is lowered in the JVM; only other text passes through Python."""
+    plain = ~text.rlike(r"[^\x00-\x7F]")
+    return F.when(plain, F.lower(text)).otherwise(_fold_udf()(F.when(~plain, text)))

@@ -7,20 +7,24 @@ schemas and runs one operator over them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import approx, audits, changes, finders, integrity, metrics, relations, threads
+from agora.operators import (approx, audits, changes, experts, finders, history, integrity, metrics, pages, relations, search,
+                             threads)
 from agora.sources import schemas
 from agora.sources.forum import load_forum, read_changes
 
 
-def most_liked(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.most_liked(load_forum(spark, root), 10)
+def most_liked(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return metrics.most_liked(load_forum(spark, root), n)
 
 
-def most_followed(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.most_followed(load_forum(spark, root), 10)
+def most_followed(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return metrics.most_followed(load_forum(spark, root), n)
 
 
 def num_likes(spark: SparkSession, root: str) -> DataFrame:
@@ -35,8 +39,8 @@ def karma_histogram(spark: SparkSession, root: str) -> DataFrame:
     return metrics.karma_histogram(load_forum(spark, root))
 
 
-def karma_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.karma_leaderboard(load_forum(spark, root), 10)
+def karma_leaderboard(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return metrics.karma_leaderboard(load_forum(spark, root), n)
 
 
 def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -47,16 +51,16 @@ def question_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
     return metrics.question_engagement_summary(load_forum(spark, root))
 
 
-def top_questions_per_author(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.top_questions_per_author(load_forum(spark, root), 3)
+def top_questions_per_author(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    return metrics.top_questions_per_author(load_forum(spark, root), n)
 
 
-def most_replied_questions(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.most_replied_questions(load_forum(spark, root), 10)
+def most_replied_questions(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return metrics.most_replied_questions(load_forum(spark, root), n)
 
 
-def most_active_repliers(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.most_active_repliers(load_forum(spark, root), 10)
+def most_active_repliers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return metrics.most_active_repliers(load_forum(spark, root), n)
 
 
 def co_liked_questions(spark: SparkSession, root: str) -> DataFrame:
@@ -74,17 +78,20 @@ def find_users_by_id(spark: SparkSession, root: str) -> DataFrame:
     return finders.find_by_id(load_forum(spark, root).users, read_changes(spark, root, "users"))
 
 
-def where_equals_questions(spark: SparkSession, root: str) -> DataFrame:
-    return finders.where_equals(load_forum(spark, root).questions, {"user_id": 3, "body": None})
+def where_equals_questions(spark: SparkSession, root: str, conditions: Mapping[str, Any] | None = None) -> DataFrame:
+    """Questions whose columns have these values; by default those of user 3 without a body."""
+    return finders.where_equals(load_forum(spark, root).questions, conditions or {"user_id": 3, "body": None})
 
 
-def where_sql_users(spark: SparkSession, root: str) -> DataFrame:
-    return finders.where_sql(load_forum(spark, root).users, "lname ILIKE 'o''%' OR fname = ''")
+def where_sql_users(spark: SparkSession, root: str, predicate: str = "lname ILIKE 'o''%' OR fname = ''") -> DataFrame:
+    return finders.where_sql(load_forum(spark, root).users, predicate)
 
 
-def find_by_first_match(spark: SparkSession, root: str) -> DataFrame:
-    """The lowest-id user carrying exactly the names of user 1."""
+def find_by_first_match(spark: SparkSession, root: str, conditions: Mapping[str, Any] | None = None) -> DataFrame:
+    """The lowest-id user whose columns have these values; by default the names of user 1."""
     users = load_forum(spark, root).users
+    if conditions:
+        return finders.find_by(users, conditions)
     first = users.filter(F.col("id") == 1).select("fname", "lname").take(1)
     if not first:
         return users.limit(0)
@@ -161,6 +168,28 @@ def reply_context(spark: SparkSession, root: str) -> DataFrame:
     return relations.reply_context(load_forum(spark, root))
 
 
+# Chosen questions and users, search and rankings.
+
+def question_page(spark: SparkSession, root: str, ids: Sequence[int] = (1, 3)) -> DataFrame:
+    """Chosen questions in full: text, asker, number of likes, replies, followers and likers."""
+    return pages.question_page(load_forum(spark, root), ids)
+
+
+def user_page(spark: SparkSession, root: str, ids: Sequence[int] = (1, 2)) -> DataFrame:
+    """Chosen users in full: name, average karma, and what they asked, replied to, follow and like."""
+    return pages.user_page(load_forum(spark, root), ids)
+
+
+def search_questions(spark: SparkSession, root: str, text: str = "slow JOIN on a large table", n: int = 20) -> DataFrame:
+    """The questions that best match a search text, best first."""
+    return search.search_questions(load_forum(spark, root).questions, text, n)
+
+
+def expert_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Users scored by how much others rely on their replies."""
+    return experts.expert_ranking(load_forum(spark, root))
+
+
 # Integrity and audits.
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -229,6 +258,11 @@ def latest_change_per_id(spark: SparkSession, root: str) -> DataFrame:
     return changes.latest_change_per_id(read_changes(spark, root, "users"), "users")
 
 
+def question_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version that a question has had and when it was current, for audits and reports as of a past time."""
+    return history.row_history(load_forum(spark, root).questions, read_changes(spark, root, "questions"), "questions")
+
+
 def late_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes.late_changes(_batches(spark, root))
 

@@ -5,14 +5,18 @@ The three change tables are read as one stream. Event time is
 hours, so a save arriving up to 72 hours after it was made still lands in
 its hour. Repeated deliveries are dropped with streaming deduplication on
 (table, seq, changed_at); including the event time lets the state of old
-seqs expire with the watermark. Hourly counts are emitted as they change
-(update mode) into a log tagged by micro-batch id; a count is final once
-its hour ends more than 72 hours before the latest ``changed_at``, and the
-``is_final`` flag of ``hourly_counts`` marks those.
+seqs expire with the watermark.
+
+Hourly counts are logged as they change, under the id of their micro-batch. An
+hour is final once it ended more than 72 hours before the latest ``changed_at``
+of each table, so a table that is delivered late keeps all hours open. That limit
+only moves forward: each batch records the hours that it has passed since the
+batch before, so every final hour is recorded once.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +33,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("latest_change", T.TimestampType()),
     T.StructField("batch", T.LongType()),
 ])
+LATEST_SCHEMA = T.StructType([LOG_SCHEMA[name] for name in ("table_name", "latest_change", "batch")])
+FINAL_SCHEMA = T.StructType([LOG_SCHEMA[name] for name in ("table_name", "hour_start", "num_changes", "batch")])
 
 
 def _saves_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +45,38 @@ def _saves_stream(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows logged under ``path``; none before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def record_final_hours(spark: SparkSession, work: str, batch_id: int) -> None:
+    """Write the hours that became final with batch ``batch_id``, and how far each table has come."""
+    seen = read_log(spark, f"{work}/latest", LATEST_SCHEMA).filter(F.col("batch") == batch_id - 1)
+    log = read_log(spark, f"{work}/counts", LOG_SCHEMA)
+    now = log.filter(F.col("batch") == batch_id).select("table_name", "latest_change")
+    latest = seen.select("table_name", "latest_change").unionByName(now).groupBy("table_name").agg(F.max("latest_change").alias("latest_change"))
+    before = {r.table_name: r.latest_change for r in seen.collect()}  # a row per table
+    after = {r.table_name: r.latest_change for r in latest.collect()}
+    spark.createDataFrame(list(after.items()), "table_name string, latest_change timestamp").write.mode("overwrite").parquet(
+        f"{work}/latest/batch={batch_id}")
+    if len(after) < len(S.ENTITY_TABLES):
+        return
+    ended = F.col("hour_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {LATENESS}")
+    passed = log.filter((F.col("batch") <= batch_id) & (ended < F.lit(min(after.values()))))
+    if len(before) == len(after):
+        passed = passed.filter(ended >= F.lit(min(before.values())))
+    passed.groupBy("table_name", "hour_start").agg(F.max("num_changes").alias("num_changes")).write.mode("overwrite").parquet(
+        f"{work}/final/batch={batch_id}")
+
+
 def run_hourly_counts(spark: SparkSession, root: str, work: str | None = None) -> str:
+    """Count the saves present now; return the folder that holds the counts and the final hours."""
     work = work or work_folder(spark, "stream-hourly")
     saves = _saves_stream(spark, root).dropDuplicates(["table_name", "seq", "changed_at"])
     counts = saves.groupBy("table_name", F.window("changed_at", "1 hour").alias("w")).agg(
@@ -48,6 +85,7 @@ def run_hourly_counts(spark: SparkSession, root: str, work: str | None = None) -
     def sink(changed: DataFrame, batch_id: int) -> None:
         changed.select("table_name", F.col("w.start").alias("hour_start"), "num_changes", "latest_change").write \
             .mode("overwrite").parquet(f"{work}/counts/batch={batch_id}")
+        record_final_hours(spark, work, batch_id)
 
     query = (counts.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{work}/checkpoint")
@@ -57,23 +95,18 @@ def run_hourly_counts(spark: SparkSession, root: str, work: str | None = None) -
 
 
 def hourly_counts(spark: SparkSession, work: str) -> DataFrame:
-    """Latest count per (table_name, hour_start), flagged final once 72 hours have passed."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{work}/counts")
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            log = spark.createDataFrame([], LOG_SCHEMA)
-        else:
-            raise
-    latest = log.groupBy("table_name", "hour_start").agg(F.max("num_changes").alias("num_changes"))
-    newest = log.select(F.max("latest_change")).scalar()
-    final = (F.col("hour_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {LATENESS}")) <= newest
-    return latest.withColumn("is_final", final)
+    """The latest count of every hour with saves, final or not."""
+    return read_log(spark, f"{work}/counts", LOG_SCHEMA).groupBy("table_name", "hour_start").agg(F.max("num_changes").alias("num_changes"))
+
+
+def final_hours(spark: SparkSession, work: str) -> DataFrame:
+    """The hours that no save can reach any more, each recorded once."""
+    return read_log(spark, f"{work}/final", FINAL_SCHEMA).drop("batch")
 
 
 def stream_changes_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """Saves per table and hour of making, after consuming the three change tables present now."""
-    return hourly_counts(spark, run_hourly_counts(spark, root)).select("table_name", "hour_start", "num_changes")
+    return hourly_counts(spark, run_hourly_counts(spark, root))
 
 
 STREAM_CHANGES_PER_HOUR_SQL = " UNION ALL ".join(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -13,7 +14,7 @@ import pytest
 from agora.operators import changes, metrics
 from agora.plans import writes
 from agora.streaming import changes as change_streams
-from agora.streaming import hourly, likes
+from agora.streaming import attention, hourly, likes
 from tests.test_against_sql import _sorted
 
 
@@ -78,10 +79,44 @@ def test_like_counts_and_top_ten_resume(spark, data_dir, duck):
 def test_hourly_counts_take_late_rows(spark, data_dir, duck, scale):
     work = hourly.run_hourly_counts(spark, f"{data_dir}/{scale}")
     got = hourly.hourly_counts(spark, work)
-    assert _sorted(got.select("table_name", "hour_start", "num_changes").collect()) == _sorted(
-        duck(scale).execute(hourly.STREAM_CHANGES_PER_HOUR_SQL).fetchall())
-    finals = got.filter("is_final").count()
-    assert 0 < finals < got.count()
+    assert _sorted(got.collect()) == _sorted(duck(scale).execute(hourly.STREAM_CHANGES_PER_HOUR_SQL).fetchall())
+    assert _sorted(hourly.final_hours(spark, work).collect()) == final_plainly(duck(scale))
+
+
+def final_plainly(con):
+    """Final hours with their counts: more than 72 hours before the latest save of each table."""
+    limit = min(con.execute(f"SELECT MAX(changed_at) FROM {t}").fetchone()[0].replace(tzinfo=None)
+                for t in ("user_changes", "question_changes", "reply_changes"))
+    counts = con.execute(hourly.STREAM_CHANGES_PER_HOUR_SQL).fetchall()
+    found = [row for row in counts if row[1] + dt.timedelta(hours=73) < limit]
+    assert 0 < len(found) < len(counts)
+    return _sorted(found)
+
+
+def test_an_hour_is_final_once_and_only_when_every_table_is_past_it(spark, data_dir, duck):
+    tables = ("user_changes", "question_changes", "reply_changes")
+    root, work = split_copy(data_dir, dict.fromkeys(tables)), tempfile.mkdtemp(prefix="agora-stream-work-")
+    for table, upto in zip(tables, (5, 1, 1)):  # users far ahead
+        deliver(data_dir, root, table, 5, upto)
+    hourly.run_hourly_counts(spark, root, work)
+    reached = min(pq.read_table(f"{root}/{t}.parquet/part-000.parquet")["changed_at"].to_pandas().max() for t in tables[1:])
+    early = hourly.final_hours(spark, work).collect()
+    assert all(r.hour_start + dt.timedelta(hours=73) < reached.tz_localize(None) for r in early)
+    for table in tables:
+        deliver(data_dir, root, table, 5, 5)
+    hourly.run_hourly_counts(spark, root, work)
+    assert _sorted(hourly.final_hours(spark, work).collect()) == final_plainly(duck("odd"))
+
+
+def test_daily_attention_survives_unequal_delivery_and_a_restart(spark, data_dir, duck):
+    tables = ("like_changes", "follow_changes")
+    root, work = split_copy(data_dir, dict.fromkeys(tables)), tempfile.mkdtemp(prefix="agora-stream-work-")
+    for like_files, follow_files in ((3, 1), (4, 4)):
+        deliver(data_dir, root, "like_changes", 4, like_files)
+        deliver(data_dir, root, "follow_changes", 4, follow_files)
+        attention.run_daily_attention(spark, root, work)
+    got = attention.daily_attention(spark, work)
+    assert _sorted(got.collect()) == _sorted(duck("odd").execute(attention.STREAM_DAILY_ATTENTION_SQL).fetchall())
 
 
 def test_like_counts_fold_their_log(spark, data_dir, duck, monkeypatch):
