@@ -15,9 +15,11 @@ it; what a failed task attempt left behind is never read.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,6 +29,11 @@ from pyspark.sql import functions as F
 from agora.session import materialize, work_folder
 
 SPACES = re.compile("[ \n]+")
+ENCODED_AT_ONCE = 4096
+# The character that stands for each byte in a byte-level vocabulary: printable ones
+# for themselves, the others from U+0100 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = dict(zip([*PRINTABLE, *sorted(set(range(256)) - set(PRINTABLE))], [*PRINTABLE, *range(256, 324)]))
 
 
 def masked(data: bytes) -> bytes:
@@ -59,43 +66,55 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     The tokenizer must drop white space and letter case, never join characters
-    across white space, and keep letters apart from a following comma or full
-    stop; then a text's ids are those of its words in order. Words of plain
-    letters need no normalizing and go straight to the tokenizer's model.
+    across white space, keep letters apart from a following comma or full stop
+    and have a byte-level vocabulary; then a text's ids are those of its words in
+    order. Words of Latin letters need no normalizing and go straight to the
+    tokenizer's model.
 
     Memory is bounded: ``slice_chars`` of text are split into words at a time,
     and the table of known words is started anew before it passes ``most_words``
     (unless a single slice has more).
     """
 
-    def __init__(self, tokenizer: str, kind: str, most_words: int = 200_000, slice_chars: int = 1 << 20):
+    def __init__(self, tokenizer: str, width: int, most_words: int = 300_000, slice_chars: int = 1 << 19):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
-        self.kind, self.most_words, self.slice_chars, self.known = kind, most_words, slice_chars, {}
+        self.code = "H" if width == 2 else "I"
+        self.most_words, self.slice_chars, self.known = most_words, slice_chars, {}
 
     def learn(self, words: set[str]) -> None:
-        plain, other = {}, [",", "."]
+        known, code, tokenize = self.known, self.code, self.model.tokenize
+        ended, other = [], [",", "."]
         for word in words:
-            stem = word[:-1] if word[-1:] in (",", ".") else word
-            if stem.isascii() and stem.isalpha():
-                plain.setdefault(stem.lower(), []).append(word)
+            if word.isalpha() and max(word) < "\u0100":  # letters of Latin-1 have one form each
+                letters = word.lower()
+                if not word.isascii():
+                    letters = letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+                known[word] = array(code, [token.id for token in tokenize(letters)]).tobytes()
+            elif word[-1:] in (",", ".") and word[:-1].isalpha():
+                ended.append(word)
             else:
                 other.append(word)
-        for word, encoded in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, self.kind).tobytes()
-        for stem, forms in plain.items():
-            ids = np.array([token.id for token in self.model.tokenize(stem)], self.kind).tobytes()
-            for word in forms:
-                self.known[word] = ids + self.known[word[-1]] if word[-1] in ",." else ids
+        missing = {word[:-1] for word in ended}.difference(known)
+        if missing:
+            self.learn(missing)
+        for low in range(0, len(other), ENCODED_AT_ONCE):
+            some = other[low:low + ENCODED_AT_ONCE]
+            for word, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                known[word] = array(code, encoded.ids).tobytes()
+        for word in ended:
+            known[word] = known[word[:-1]] + known[word[-1]]
 
     def encode_slice(self, texts: list[str]) -> list[bytes]:
-        split = [SPACES.split(text) for text in texts]
+        # Latin-1 has no letter whose small form depends on the rules used.
+        split = [(text.lower() if text.isascii() or max(text) < "\u0100" else text).replace("\n", " ").split(" ") for text in texts]
         words = set().union(*split)
-        if len(self.known) + len(words - self.known.keys()) > self.most_words:
-            self.known = {}
-        self.learn(words - self.known.keys())
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > self.most_words:
+            self.known, new = {}, words
+        self.learn(new)
         return [b"".join(map(self.known.__getitem__, found)) for found in split]
 
     def cut(self, text: str) -> Iterator[str]:
@@ -143,10 +162,11 @@ def write_token_records(docs: DataFrame, tokenizer_path: str, end_id: int, folde
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def write(batches):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         context = TaskContext.get()
         part = context.partitionId()
         name = f"part-{part:06d}-{context.taskAttemptId()}.records"
-        encoder, end = WordEncoder(tokenizer, f"<u{width}"), np.array([end_id], f"<u{width}").tobytes()
+        encoder, end = WordEncoder(tokenizer, width), np.array([end_id], f"<u{width}").tobytes()
         store, path = open_store(folder)
         store.create_dir(path, recursive=True)
         offset = start = 0
