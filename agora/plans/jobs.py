@@ -13,8 +13,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import (approx, audits, changes, experts, finders, history, integrity, metrics, pages, relations, search,
-                             threads)
+from agora.operators import (approx, audits, changes, experts, finders, history, integrity, metrics, pages, recommend, relations,
+                             search, threads)
 from agora.sources import schemas
 from agora.sources.forum import load_forum, read_changes
 
@@ -190,6 +190,11 @@ def expert_ranking(spark: SparkSession, root: str) -> DataFrame:
     return experts.expert_ranking(load_forum(spark, root))
 
 
+def recommend_questions(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Questions that each user may like, learned from what all users like and follow."""
+    return recommend.recommend_questions(load_forum(spark, root), n)
+
+
 # Integrity and audits.
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import regex
 
-from agora.operators import changes, experts, history, pages, search
+from agora.operators import changes, experts, history, pages, recommend, search
 from agora.sources import schemas as S
 from agora.sources.forum import load_forum, read_changes
 from tests.conftest import make_forum, rows, seed_forum
@@ -114,3 +114,21 @@ def test_expert_scores_of_two_who_answer_each_other_and_without_votes(spark):
     got = {r.user_id: (r.votes, r.score) for r in experts.expert_ranking(make_forum(spark, users, questions, replies)).collect()}
     assert got == {u: (v, pytest.approx(s, rel=1e-3)) for u, (v, s) in want.items()}
     assert rows(experts.expert_ranking(make_forum(spark, users[:2]))) == [(1, 0, 0.5), (2, 0, 0.5)]
+
+
+def test_suggestions_find_hidden_likes_that_popularity_misses(spark):
+    pick = random.Random(8)
+    users = [(i, "f", "l") for i in range(1, 301)]
+    questions = [(i, "t", None, 1 + i % 300) for i in range(1, 121)]
+    taste = lambda u: [q for q in range(1, 121) if q % 6 == u % 6]  # six circles of users, each with questions of its own
+    likes = [(u, q) for u, _, _ in users for q in pick.sample(taste(u), 8) + pick.sample(range(1, 121), 2)]
+    follows = [(u, q) for u, _, _ in users for q in pick.sample(taste(u), 3)] + [(7, 999), (999, 7)]
+    forum = make_forum(spark, [*users, (500, "new", "user")], questions, (), follows, likes + likes[:20])
+    ours, popular = recommend.held_out_recall(forum)
+    assert ours > 0.4 > 3 * popular
+    got = recommend.recommend_questions(forum, 5).collect()
+    assert Counter(r.user_id for r in got) == {u: 5 for u in [*range(1, 301), 500]}
+    assert not {(r.user_id, r.question_id) for r in got} & ({*likes} | {(q[3], q[0]) for q in questions})
+    counts = Counter(q for _, q in set(likes))
+    assert [r.question_id for r in sorted(got, key=lambda r: r.rank) if r.user_id == 500] == sorted(counts, key=lambda q: (-counts[q], q))[:5]
+    assert recommend.recommend_questions(make_forum(spark, users)).count() == 0
