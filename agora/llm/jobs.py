@@ -7,6 +7,7 @@ defaults to the environment variable ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,8 +52,12 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
-    """The corpus with personal data replaced by pseudonyms. ``key`` defaults to the environment variable ``PSEUDONYM_KEY``."""
-    key = key or os.environ.get("PSEUDONYM_KEY", "no secret")
+    """The corpus with personal data replaced by pseudonyms.
+
+    ``key`` defaults to the environment variable ``PSEUDONYM_KEY``. Without
+    either, a random key is drawn, and only this run's pseudonyms agree.
+    """
+    key = key or os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
     return pseudonyms.pseudonymize(read_documents(spark, folder), key).select("doc_id", "text", "n_replaced")
 
 
