@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import (approx, audits, changes, experts, finders, history, integrity, metrics, pages, recommend, relations,
+from agora.operators import (approx, audits, changes, digest, experts, finders, history, integrity, metrics, pages, recommend, relations,
                              search, threads)
 from agora.sources import schemas
 from agora.sources.forum import load_forum, read_changes
@@ -268,6 +268,11 @@ def question_history(spark: SparkSession, root: str) -> DataFrame:
     return history.row_history(load_forum(spark, root).questions, read_changes(spark, root, "questions"), "questions")
 
 
+def follower_digest(spark: SparkSession, root: str) -> DataFrame:
+    """What others have written on the questions that each user follows, since the snapshot."""
+    return digest.follower_digest(load_forum(spark, root), read_changes(spark, root, "questions"), read_changes(spark, root, "replies"))
+
+
 def late_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes.late_changes(_batches(spark, root))
 

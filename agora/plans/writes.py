@@ -18,6 +18,7 @@ from agora.session import work_folder
 from agora.sources import schemas as S
 from agora.sources.forum import Forum, load_forum, read_changes, table_path
 from agora.sources.releases import ForumReleases, PublishBlocked
+from agora.sources.sql_script import insert_statements
 
 
 def _counts(spark: SparkSession, frames: dict[str, DataFrame], name: str) -> DataFrame:
@@ -210,6 +211,20 @@ def enforce_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/set-aside")
 
 
+def forum_sql_script(spark: SparkSession, root: str) -> DataFrame:
+    """Write the forum under ``root`` as SQL files that fill an empty database with foreign keys switched on.
+
+    Rows that break a foreign key are left out. The files' names sort in the
+    order to run them, in one transaction that checks foreign keys at its end.
+    """
+    folder = work_folder(spark, "sql-script")
+    kept, _ = enforcement.enforce_foreign_keys(load_forum(spark, root))
+    statements = insert_statements(kept)
+    statements.select("statement").write.text(f"{folder}/files")
+    statements.write.parquet(f"{folder}/statements")
+    return spark.read.parquet(f"{folder}/statements")
+
+
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """Check all 21 declared rules of the forum under ``root`` and write the report as a table."""
     report = integrity.integrity_report(load_forum(spark, root))
