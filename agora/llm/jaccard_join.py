@@ -7,10 +7,14 @@
    bitmaps of hashed n-grams let them be similar: bits that only one of two
    has bound their overlap from above. A key that thousands of sets share
    links them all. Links form forests (one per member, not per pair).
-3. Tiles. A family is compared in tiles of bounded size. Within a tile sets
-   are sorted by size and compared within the band that the similarity allows.
-   Wider bitmaps bound each overlap; pairs that pass are intersected exactly.
-   A tile returns a spanning forest of its links, never all pairs.
+3. Tiles. A family is cut by set size into tiles of bounded size. Within a tile
+   sets are sorted by size and compared within the band that the similarity
+   allows. Wider bitmaps bound each overlap; pairs that pass are intersected
+   exactly. A tile returns a spanning forest of its links, never all pairs.
+4. The rest. Neighbouring tiles share the set at their border, so a family of
+   similar texts is joined as a whole after one pass over it. Only sets outside
+   a family's largest component are then compared with its other tiles, and of
+   these only with those whose sizes allow the similarity.
 
 Equal sets are one node throughout, so exact copies cost nothing. Nodes are
 64-bit hashes of sets: among ten billion different sets, about three pairs
@@ -26,6 +30,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.functions.keys import running_total
 from agora.llm.components import connected_components
 from agora.session import materialize
 
@@ -152,15 +157,18 @@ def likely_forest(sizes: np.ndarray, maps: list[bytes], percent: int) -> list[tu
     return links
 
 
-def forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between positions in ``sets`` (ascending by size) that join exactly the sets that similar pairs connect."""
+def forest(sets: list[np.ndarray], percent: int, known: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links between positions in ``sets`` (ascending by size) that join exactly the sets that similar pairs connect.
+
+    Sets with equal numbers in ``known`` are joined already and aren't compared.
+    """
     sizes = np.array([len(found) for found in sets])
     bits = 1 << min(max(int(4 * sizes[-1]).bit_length(), 10), max(10, (1 << 29) // len(sets)).bit_length() - 1)
     maps = np.zeros((len(sets), bits // 64), np.uint64)
     for row, found in enumerate(sets):
         place = found % np.uint64(bits)
         np.bitwise_or.at(maps[row], (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
-    group, links = np.arange(len(sets)), []
+    group, links = np.arange(len(sets)) if known is None else np.array(known), []
     for i, found in enumerate(sets[:-1]):
         last = np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")
         others = i + 1 + np.flatnonzero(group[i + 1:last] != group[i])
@@ -177,6 +185,41 @@ def forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def size_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Deal the sets of each ``family`` to tiles by ``size``: ``members`` with ``tile``, from 0 in ascending order.
+
+    A tile's sets have about ``tile_shingles`` n-grams together. A set that
+    reaches over the border of its tile is also in the one where it ends, so
+    tiles next to each other have a set in common.
+    """
+    placed = running_total(members.withColumn("spot", F.struct("size", "node")), ["family"], "spot", "size", "start")
+    tile = lambda at: F.floor(at / tile_shingles).cast("int")
+    ends = F.array_distinct(F.array(tile(F.col("start")), tile(F.col("start") + F.col("size"))))
+    return placed.withColumn("tile", F.explode(ends)).select(*members.columns, "tile")
+
+
+def tiles_for_the_rest(tiled: DataFrame, found: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
+    """What is still to compare in families of several tiles: (family, tile, other, node, digest, root).
+
+    ``tiled`` is what ``size_tiles`` gives and ``found`` the ``root`` of each
+    ``node`` joined within tiles. The sets outside their family's largest
+    component are dealt to tiles of their own (``other``), each of which meets
+    the family's tiles of fitting sizes.
+    """
+    rooted = tiled.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = materialize(rooted, "rooted")
+    weights = rooted.groupBy("family", "root").agg(F.sum("size").alias("weight"))
+    largest = weights.groupBy("family").agg(F.max(F.struct("weight", "root"))["root"].alias("largest"))
+    rest = rooted.join(largest, "family").where("root != largest").drop("largest", "tile").distinct()
+    rest = materialize(size_tiles(rest, tile_shingles).withColumnRenamed("tile", "other"), "rest")
+    span = [F.min("size").alias("low"), F.max("size").alias("high")]
+    these, others = tiled.groupBy("family", "tile").agg(*span), rest.groupBy("family", "other").agg(*span)
+    fitting = (percent * F.col("a.low") <= 100 * F.col("b.high")) & (percent * F.col("b.low") <= 100 * F.col("a.high"))
+    meeting = these.alias("a").join(others.alias("b"), (F.col("a.family") == F.col("b.family")) & fitting).select("a.family", "tile", "other")
+    columns = ["family", "tile", "other", "node", "digest", "root"]
+    return rooted.join(meeting, ["family", "tile"]).select(*columns).union(rest.join(meeting, ["family", "other"]).select(*columns))
+
+
 def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_shingles: int = 8_000_000,
                           most_compared: int = 4096) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``: the least ``doc_id`` that similar pairs lead to, a row per document.
@@ -225,17 +268,18 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_s
     def drop_copies(batches):
         seen = set()
         for batch in batches:
-            places = list(zip(*(batch.column(name).to_pylist() for name in ("node", "i", "j"))))
+            places = list(zip(*(batch.column(name).to_pylist() for name in ("node", "tile", "other"))))
             new = [place not in seen and not seen.add(place) for place in places]
             yield batch.filter(pa.array(new, pa.bool_()))
 
     def compare(tile: pa.Table) -> pa.Table:
-        sets = {}
-        for node, text in zip(tile.column("node").to_pylist(), tile.column("text")):
+        sets, roots = {}, {}
+        for node, root, text in zip(tile.column("node").to_pylist(), tile.column("root").to_pylist(), tile.column("text")):
             if node not in sets:
-                sets[node] = shingles(text.as_py(), n)
+                sets[node], roots[node] = shingles(text.as_py(), n), root
         nodes = sorted(sets, key=lambda node: len(sets[node]))
-        links = forest([sets[node] for node in nodes], percent)
+        known = np.unique([roots[node] for node in nodes], return_inverse=True)[1]
+        links = forest([sets[node] for node in nodes], percent, known)
         return pa.table({"a": pa.array([nodes[i] for i, _ in links], pa.int64()), "b": pa.array([nodes[j] for _, j in links], pa.int64())})
 
     described = materialize(texts.mapInArrow(
@@ -249,13 +293,20 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_s
     members = connected_components(meeting.mapInArrow(link_alike, "a long, b long"))
     members = members.union(members.select("root", "root").distinct()).toDF("node", "family")
     members = materialize(members.join(sizes.drop("bitmap"), "node"), "families")
-    weights = members.groupBy("family").agg(F.ceil(F.sum("size") / tile_shingles).cast("int").alias("chunks"))
-    own, other = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"), F.explode(F.expr("sequence(0, chunks - 1)"))
-    tiled = members.join(weights, "family").select("node", "digest", "family", own.alias("own"), other.alias("other"))
-    tiled = tiled.select("node", "digest", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    placed = texts.select("digest", "text").join(tiled.hint("shuffle_hash"), "digest").select("node", "family", "i", "j", "text")
-    links = placed.mapInArrow(drop_copies, placed.schema).groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
-    found = connected_components(links)
+    weights = members.groupBy("family").agg(F.sum("size").alias("weight"))
+    weighed = members.join(weights, "family")
+    small = weighed.where(F.col("weight") < tile_shingles).drop("weight").withColumn("tile", F.lit(0))
+    tiled = materialize(size_tiles(weighed.where(F.col("weight") >= tile_shingles).drop("weight"), tile_shingles), "tiles")
+
+    def links_within(tiles: DataFrame) -> DataFrame:
+        placed = texts.select("digest", "text").join(tiles.hint("shuffle_hash"), "digest").select("node", "root", "family", "tile", "other", "text")
+        return placed.mapInArrow(drop_copies, placed.schema).groupBy("family", "tile", "other").applyInArrow(compare, "a long, b long")
+
+    every = small.unionByName(tiled).withColumns({"other": F.lit(-1), "root": F.col("node")})
+    found = connected_components(links_within(every))
+    rest = tiles_for_the_rest(tiled, found, percent, tile_shingles) if not tiled.isEmpty() else None
+    if rest is not None and not rest.isEmpty():
+        found = connected_components(found.union(links_within(rest)))
     grouped = described.drop("bitmap", "digest", "keys").join(found, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root", "node")
     least = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(least, "component", "left").select(
