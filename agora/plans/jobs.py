@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.operators import (approx, audits, changes, digest, experts, finders, history, integrity, metrics, pages, recommend, relations,
-                             search, threads)
+                             repliers, reputation, search, threads)
 from agora.sources import schemas
 from agora.sources.forum import load_forum, read_changes
 
@@ -273,6 +273,16 @@ def follower_digest(spark: SparkSession, root: str) -> DataFrame:
     return digest.follower_digest(load_forum(spark, root), read_changes(spark, root, "questions"), read_changes(spark, root, "replies"))
 
 
+def karma_history(spark: SparkSession, root: str) -> DataFrame:
+    """How each user's average karma moves from day to day with the saves of questions and likes, for reputation graphs."""
+    return reputation.karma_history(load_forum(spark, root), read_changes(spark, root, "questions"), read_changes(spark, root, "question_likes"))
+
+
+def suggest_repliers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Users who could answer each question that has no reply."""
+    return repliers.suggest_repliers(load_forum(spark, root), n)
+
+
 def late_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes.late_changes(_batches(spark, root))
 
