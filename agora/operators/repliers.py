@@ -12,17 +12,18 @@ from agora.session import materialize
 from agora.sources.forum import Forum
 
 
-def suggest_repliers(forum: Forum, n: int = 5, experts: int = 100) -> DataFrame:
+def suggest_repliers(forum: Forum, n: int = 5, telling: int = 25, experts: int = 50) -> DataFrame:
     """Up to ``n`` users for each question without a reply: (question_id, position, user_id, score), ties by lower id.
 
     A user is known by the words of the questions of others that they replied
     to, each question once. These are ranked like documents in a text search
     (BM25): a word counts the more, the fewer users know it, and the larger its
-    share of what a user has answered. Only a word's ``experts``, the users for
-    whom it counts most, vote for it, so common words don't pair every
-    question with every user. Askers aren't suggested for their own questions,
-    nor are users who don't exist. A question gets no row if none of its words
-    has been answered before.
+    share of what a user has answered. A question is looked up by its
+    ``telling`` words, the rarest that users know, and for each of them its
+    ``experts`` vote, the users for whom it counts most. So neither long
+    questions nor common words pair every question with every user. Askers
+    aren't suggested for their own questions, nor are users who don't exist. A
+    question gets no row if none of its words has been answered before.
     """
     text = folded(F.concat_ws("\n", "title", "body"))
     words = materialize(forum.questions.select(
@@ -45,6 +46,8 @@ def suggest_repliers(forum: Forum, n: int = 5, experts: int = 100) -> DataFrame:
 
     replied = forum.replies.select(F.col("question_id").alias("id")).distinct()
     open_words = lacking_key(words, "question_id", replied).select("question_id", "asker", F.explode("words").alias("word"))
+    rarest = Window.partitionBy("question_id").orderBy("holders", "word")
+    open_words = open_words.join(holders, "word").withColumn("place", F.row_number().over(rarest)).filter(F.col("place") <= telling).drop("holders", "place")
     scores = open_words.join(votes, "word").filter("asker is null or user_id != asker").groupBy("question_id", "user_id").agg(
         F.round(F.sum("vote"), 6).alias("score"))
     ranked = Window.partitionBy("question_id").orderBy(F.desc("score"), F.asc("user_id"))

@@ -52,7 +52,7 @@ def test_scores_match_plain_python(spark):
 
 def test_first_suggestions_know_the_subject(spark):
     users, questions, replies = made_up(8)
-    first = repliers.suggest_repliers(make_forum(spark, users, questions, replies), 1, experts=4).collect()
+    first = repliers.suggest_repliers(make_forum(spark, users, questions, replies), 1, telling=3, experts=4).collect()
     assert len(first) >= 30 and all((r.user_id - 1) % 3 == r.question_id % 3 for r in first)
 
 
