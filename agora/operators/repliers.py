@@ -12,7 +12,7 @@ from agora.session import materialize
 from agora.sources.forum import Forum
 
 
-def suggest_repliers(forum: Forum, n: int = 5, telling: int = 25, experts: int = 50) -> DataFrame:
+def suggest_repliers(forum: Forum, n: int = 5, telling: int = 25, experts: int = 20) -> DataFrame:
     """Up to ``n`` users for each question without a reply: (question_id, position, user_id, score), ties by lower id.
 
     A user is known by the words of the questions of others that they replied
