@@ -33,7 +33,7 @@ COUNTS = T.StructType([
 TOP = T.StructType([*COUNTS.fields, T.StructField("day_rank", T.IntegerType())])
 
 
-def _edges_stream(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
+def _edges_stream(spark: SparkSession, root: str, files_per_batch: int | None) -> DataFrame:
     """Saves of likes and follows by existing users on existing questions, repeated deliveries dropped."""
     forum = load_forum(spark, root)
     parts = []
@@ -52,7 +52,7 @@ def latest_top(spark: SparkSession, work: str, upto: int | None = None) -> DataF
     return top.join(last, ["day", "batch"], "left_semi")
 
 
-def run_daily_attention(spark: SparkSession, root: str, work: str | None = None, top: int = 10, files_per_batch: int = 1) -> str:
+def run_daily_attention(spark: SparkSession, root: str, work: str | None = None, top: int = 10, files_per_batch: int | None = 1) -> str:
     """Count the likes and follows present now; return the folder that holds the counts and rankings.
 
     Calling it again with the same ``work`` folder resumes where it stopped.
@@ -89,7 +89,7 @@ def daily_attention(spark: SparkSession, work: str) -> DataFrame:
 
 def stream_daily_attention(spark: SparkSession, root: str) -> DataFrame:
     """Likes and follows per question and day, after consuming the two change tables present now."""
-    return daily_attention(spark, run_daily_attention(spark, root))
+    return daily_attention(spark, run_daily_attention(spark, root, files_per_batch=None))
 
 
 _SAVES_SQL = " UNION ALL ".join(

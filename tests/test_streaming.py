@@ -158,3 +158,18 @@ def test_a_release_takes_in_what_a_stream_has_logged(spark, data_dir):
     added = {r.id for r in writes.insert_rows(releases, "users", batch).collect()}
     assert added and min(added) == max(streamed) + 1
     assert {r.id for r in releases.forum().users.collect()} == streamed | added
+
+
+def batches_of(folder: str) -> int:
+    return len([name for name in os.listdir(folder) if name.startswith("batch=")])
+
+
+def test_daily_attention_catches_up_with_many_small_files_at_once(spark, data_dir, duck, monkeypatch):
+    tables = ("like_changes", "follow_changes")
+    root, work = split_copy(data_dir, dict.fromkeys(tables)), tempfile.mkdtemp(prefix="agora-stream-work-")
+    for table in tables:
+        deliver(data_dir, root, table, 6, 6)
+    monkeypatch.setattr(attention, "work_folder", lambda *_: work)
+    got = attention.stream_daily_attention(spark, root)
+    assert _sorted(got.collect()) == _sorted(duck("odd").execute(attention.STREAM_DAILY_ATTENTION_SQL).fetchall())
+    assert batches_of(f"{work}/counts") <= 2  # the second one only moves the watermark
