@@ -43,10 +43,10 @@ def _read_log(spark: SparkSession, path: str, schema: T.StructType, upto: int |
     return df if upto is None else df.filter(F.col("batch") < upto)
 
 
-def _counted_like_stream(spark: SparkSession, root: str) -> DataFrame:
+def _counted_like_stream(spark: SparkSession, root: str, files_per_batch: int | None) -> DataFrame:
     """Running like counts of existing users on existing questions, as a streaming aggregate."""
     forum = load_forum(spark, root)
-    likes = table_stream(spark, root, "question_likes", S.QUESTION_LIKES)
+    likes = table_stream(spark, root, "question_likes", S.QUESTION_LIKES, files_per_batch)
     live = having_key(having_key(likes, "user_id", forum.users), "question_id", forum.questions)
     return live.groupBy("question_id").agg(F.count(F.lit(1)).alias("num_likes"))
 
@@ -64,7 +64,8 @@ def current_counts(spark: SparkSession, path: str, upto: int | None = None) -> D
     return log.groupBy("question_id").agg(F.max("num_likes").alias("num_likes"))
 
 
-def run_like_counts(spark: SparkSession, root: str, work: str | None = None, top: int | None = None) -> str:
+def run_like_counts(spark: SparkSession, root: str, work: str | None = None, top: int | None = None,
+                    files_per_batch: int | None = 1) -> str:
     """Consume the like rows present now; log changed counts (and the top ``top``)."""
     work = work or work_folder(spark, "stream-likes")
     questions = load_forum(spark, root).questions
@@ -82,14 +83,16 @@ def run_like_counts(spark: SparkSession, root: str, work: str | None = None, top
         prior = logged.filter(F.col("batch") < batch_id)
         last = prior.agg(F.max("batch")).collect()[0][0]
         before = prior.filter(F.col("batch") == last).select(F.col("id").alias("question_id"), "num_likes")
-        pool = changed.unionByName(before).groupBy("question_id").agg(F.max("num_likes").alias("num_likes"))
+        # Read back, because another use of ``changed`` would run the counting again.
+        now = spark.read.schema(COUNT_SCHEMA).parquet(f"{work}/counts/batch={batch_id}")
+        pool = now.unionByName(before).groupBy("question_id").agg(F.max("num_likes").alias("num_likes"))
         best = first_rows(pool.orderBy(F.desc("num_likes"), F.asc("question_id")), top)
         q = questions.select(*[F.col(c).alias(f"_q_{c}") for c in ["id", "title", "body", "user_id"]])
         ranked = best.join(q, best["question_id"] == q["_q_id"], "inner").select(
             *[F.col(f"_q_{c}").alias(c) for c in ["id", "title", "body", "user_id"]], "num_likes")
         ranked.write.mode("overwrite").parquet(f"{work}/top/batch={batch_id}")
 
-    query = (_counted_like_stream(spark, root).writeStream
+    query = (_counted_like_stream(spark, root, files_per_batch).writeStream
              .outputMode("update")
              .foreachBatch(sink)
              .option("checkpointLocation", f"{work}/checkpoint")
@@ -115,5 +118,5 @@ def current_top(spark: SparkSession, work: str, questions: DataFrame) -> DataFra
 
 def stream_most_liked(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` most-liked questions after consuming the like rows present now."""
-    work = run_like_counts(spark, root, top=n)
+    work = run_like_counts(spark, root, top=n, files_per_batch=None)
     return current_top(spark, work, load_forum(spark, root).questions)

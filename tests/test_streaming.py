@@ -173,3 +173,12 @@ def test_daily_attention_catches_up_with_many_small_files_at_once(spark, data_di
     got = attention.stream_daily_attention(spark, root)
     assert _sorted(got.collect()) == _sorted(duck("odd").execute(attention.STREAM_DAILY_ATTENTION_SQL).fetchall())
     assert batches_of(f"{work}/counts") <= 2  # the second one only moves the watermark
+
+
+def test_most_liked_catches_up_with_many_small_files_at_once(spark, data_dir, duck, monkeypatch):
+    root, work = split_copy(data_dir, {"question_likes": 6}), tempfile.mkdtemp(prefix="agora-stream-work-")
+    deliver(data_dir, root, "question_likes", 6, 6)
+    monkeypatch.setattr(likes, "work_folder", lambda *_: work)
+    got = likes.stream_most_liked(spark, root)
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in duck("odd").execute(metrics.MOST_LIKED_SQL).fetchall()]
+    assert batches_of(f"{work}/counts") == 1
