@@ -104,7 +104,7 @@ def run_like_counts(spark: SparkSession, root: str, work: str | None = None, top
 
 def stream_num_likes(spark: SparkSession, root: str) -> DataFrame:
     """Like counts per question after consuming the like rows present now."""
-    return current_counts(spark, run_like_counts(spark, root))
+    return current_counts(spark, run_like_counts(spark, root, files_per_batch=None))
 
 
 def current_top(spark: SparkSession, work: str, questions: DataFrame) -> DataFrame:

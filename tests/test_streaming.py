@@ -182,3 +182,12 @@ def test_most_liked_catches_up_with_many_small_files_at_once(spark, data_dir, du
     got = likes.stream_most_liked(spark, root)
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in duck("odd").execute(metrics.MOST_LIKED_SQL).fetchall()]
     assert batches_of(f"{work}/counts") == 1
+
+
+def test_like_counts_catch_up_with_many_small_files_at_once(spark, data_dir, duck, monkeypatch):
+    root, work = split_copy(data_dir, {"question_likes": 6}), tempfile.mkdtemp(prefix="agora-stream-work-")
+    deliver(data_dir, root, "question_likes", 6, 6)
+    monkeypatch.setattr(likes, "work_folder", lambda *_: work)
+    got = likes.stream_num_likes(spark, root)
+    assert _sorted(got.collect()) == _sorted(duck("odd").execute(metrics.STREAM_NUM_LIKES_SQL).fetchall())
+    assert batches_of(f"{work}/counts") == 1
