@@ -37,10 +37,10 @@ LATEST_SCHEMA = T.StructType([LOG_SCHEMA[name] for name in ("table_name", "lates
 FINAL_SCHEMA = T.StructType([LOG_SCHEMA[name] for name in ("table_name", "hour_start", "num_changes", "batch")])
 
 
-def _saves_stream(spark: SparkSession, root: str) -> DataFrame:
+def _saves_stream(spark: SparkSession, root: str, files_per_batch: int | None) -> DataFrame:
     """The saves of all tables. Each has a watermark of its own, so a table that arrives
     faster than the others doesn't make their changes late."""
-    parts = [change_stream(spark, root, t).select(F.lit(t).alias("table_name"), "seq", "changed_at")
+    parts = [change_stream(spark, root, t, files_per_batch).select(F.lit(t).alias("table_name"), "seq", "changed_at")
              .withWatermark("changed_at", LATENESS) for t in S.ENTITY_TABLES]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -75,10 +75,10 @@ def record_final_hours(spark: SparkSession, work: str, batch_id: int) -> None:
         f"{work}/final/batch={batch_id}")
 
 
-def run_hourly_counts(spark: SparkSession, root: str, work: str | None = None) -> str:
+def run_hourly_counts(spark: SparkSession, root: str, work: str | None = None, files_per_batch: int | None = 1) -> str:
     """Count the saves present now; return the folder that holds the counts and the final hours."""
     work = work or work_folder(spark, "stream-hourly")
-    saves = _saves_stream(spark, root).dropDuplicates(["table_name", "seq", "changed_at"])
+    saves = _saves_stream(spark, root, files_per_batch).dropDuplicates(["table_name", "seq", "changed_at"])
     counts = saves.groupBy("table_name", F.window("changed_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("num_changes"), F.max("changed_at").alias("latest_change"))
 
@@ -106,7 +106,7 @@ def final_hours(spark: SparkSession, work: str) -> DataFrame:
 
 def stream_changes_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """Saves per table and hour of making, after consuming the three change tables present now."""
-    return hourly_counts(spark, run_hourly_counts(spark, root))
+    return hourly_counts(spark, run_hourly_counts(spark, root, files_per_batch=None))
 
 
 STREAM_CHANGES_PER_HOUR_SQL = " UNION ALL ".join(

@@ -191,3 +191,15 @@ def test_like_counts_catch_up_with_many_small_files_at_once(spark, data_dir, duc
     got = likes.stream_num_likes(spark, root)
     assert _sorted(got.collect()) == _sorted(duck("odd").execute(metrics.STREAM_NUM_LIKES_SQL).fetchall())
     assert batches_of(f"{work}/counts") == 1
+
+
+def test_hourly_counts_catch_up_with_many_small_files_at_once(spark, data_dir, duck, monkeypatch):
+    tables = ("user_changes", "question_changes", "reply_changes")
+    root, work = split_copy(data_dir, dict.fromkeys(tables)), tempfile.mkdtemp(prefix="agora-stream-work-")
+    for table in tables:
+        deliver(data_dir, root, table, 6, 6)
+    monkeypatch.setattr(hourly, "work_folder", lambda *_: work)
+    got = hourly.stream_changes_per_hour(spark, root)
+    assert _sorted(got.collect()) == _sorted(duck("odd").execute(hourly.STREAM_CHANGES_PER_HOUR_SQL).fetchall())
+    assert _sorted(hourly.final_hours(spark, work).collect()) == final_plainly(duck("odd"))
+    assert batches_of(f"{work}/counts") <= 2  # the second one only moves the watermark
