@@ -60,3 +60,36 @@ def test_forums_without_anything_to_learn_from(spark):
     assert repliers.suggest_repliers(make_forum(spark)).isEmpty()
     assert repliers.suggest_repliers(make_forum(spark, questions=[(1, "Why", None, 1)])).isEmpty()
     assert {r.question_id for r in repliers.suggest_repliers(seed_forum(spark)).collect()} == {11}
+
+
+def test_votes_are_summed_up_where_the_questions_are(spark):
+    """Each open question has hundreds of votes; none of them passes through a shuffle."""
+    users, questions, replies = made_up()
+    suggested = repliers.suggest_repliers(make_forum(spark, users, questions, replies), 4)
+    suggested.collect()
+    plan = suggested._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    after_choosing_words, chosen, _ = plan.partition("holders")
+    joined = [line for line in after_choosing_words.splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
+    assert chosen and "votes" in after_choosing_words and not joined
+
+
+def test_users_whose_answers_span_batches_are_counted_once(spark):
+    """A user's rows may arrive in many batches; every number is that of a plain count."""
+    pick = random.Random(5)
+    answers = [(pick.choice([1, 1, 1, 2, 3, 4]), pick.sample("abcdefgh", pick.randint(1, 5))) for _ in range(200)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        read = spark.createDataFrame([(user, " ".join(words)) for user, words in answers], "user_id long, words string")
+        found = repliers.best_holders(read, 100.0, 9).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    times = Counter((word, user) for user, words in answers for word in words)
+    length, held = Counter(), Counter()
+    for (word, user), n in times.items():
+        length[user] += n
+    want = {(word, user): n * 2.2 / (n + 1.2 * (0.25 + 0.75 * length[user] / 100)) for (word, user), n in times.items()}
+    assert len(found) == len(want) and {(r.word, r.user_id): r.weight for r in found} == want
+    for row in found:
+        held[row.word] += row.held
+    assert held == Counter(word for word, _ in times)
