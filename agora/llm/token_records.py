@@ -21,6 +21,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from string import punctuation
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -29,7 +30,6 @@ from pyspark.sql import functions as F
 from agora.session import materialize, work_folder
 
 SPACES = re.compile("[ \n]+")
-ENCODED_AT_ONCE = 4096
 # The character that stands for each byte in a byte-level vocabulary: printable ones
 # for themselves, the others from U+0100 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -62,60 +62,56 @@ def open_store(folder: str):
     return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
 
 
+class WordIds(dict):
+    """The ids of words, as bytes; a word is encoded when it is first looked up.
+
+    Words of Latin letters need no normalizing and go straight to the
+    tokenizer's model. Letters with punctuation after them are put together
+    from the two.
+    """
+
+    def __init__(self, tokenizer, code: str):
+        self.tokenizer, self.tokenize, self.code = tokenizer, tokenizer.model.tokenize, code
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha() and max(word) < "\u0100":  # letters of Latin-1 have one form each
+            letters = word.lower()
+            if not word.isascii():
+                letters = letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            encoded = array(self.code, [token.id for token in self.tokenize(letters)]).tobytes()
+        elif (letters := word.rstrip(punctuation)) != word and letters.lower().isalpha():  # a small İ ends in a mark, not a letter
+            encoded = self[letters] + self[word[len(letters):]]
+        else:
+            encoded = array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = encoded
+        return encoded
+
+
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     The tokenizer must drop white space and letter case, never join characters
-    across white space, keep letters apart from a following comma or full stop
-    and have a byte-level vocabulary; then a text's ids are those of its words in
-    order. Words of Latin letters need no normalizing and go straight to the
-    tokenizer's model.
+    across white space, keep letters apart from punctuation after them and have
+    a byte-level vocabulary; then a text's ids are those of its words in order.
 
     Memory is bounded: ``slice_chars`` of text are split into words at a time,
-    and the table of known words is started anew before it passes ``most_words``
-    (unless a single slice has more).
+    and the table of known words is started anew after the slice in which it
+    passes ``most_words``.
     """
 
     def __init__(self, tokenizer: str, width: int, most_words: int = 300_000, slice_chars: int = 1 << 19):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.model = self.tokenizer.model
-        self.code = "H" if width == 2 else "I"
-        self.most_words, self.slice_chars, self.known = most_words, slice_chars, {}
-
-    def learn(self, words: set[str]) -> None:
-        known, code, tokenize = self.known, self.code, self.model.tokenize
-        ended, other = [], [",", "."]
-        for word in words:
-            if word.isalpha() and max(word) < "\u0100":  # letters of Latin-1 have one form each
-                letters = word.lower()
-                if not word.isascii():
-                    letters = letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-                known[word] = array(code, [token.id for token in tokenize(letters)]).tobytes()
-            elif word[-1:] in (",", ".") and word[:-1].isalpha():
-                ended.append(word)
-            else:
-                other.append(word)
-        missing = {word[:-1] for word in ended}.difference(known)
-        if missing:
-            self.learn(missing)
-        for low in range(0, len(other), ENCODED_AT_ONCE):
-            some = other[low:low + ENCODED_AT_ONCE]
-            for word, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[word] = array(code, encoded.ids).tobytes()
-        for word in ended:
-            known[word] = known[word[:-1]] + known[word[-1]]
+        self.most_words, self.slice_chars = most_words, slice_chars
+        self.known = WordIds(self.tokenizer, "H" if width == 2 else "I")
 
     def encode_slice(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > self.most_words:
+            self.known.clear()
         # Latin-1 has no letter whose small form depends on the rules used.
-        split = [(text.lower() if text.isascii() or max(text) < "\u0100" else text).replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*split)
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > self.most_words:
-            self.known, new = {}, words
-        self.learn(new)
-        return [b"".join(map(self.known.__getitem__, found)) for found in split]
+        plain = ((text.lower() if text.isascii() or max(text) < "\u0100" else text).replace("\n", " ") for text in texts)
+        return [b"".join(map(self.known.__getitem__, text.split(" "))) for text in plain]
 
     def cut(self, text: str) -> Iterator[str]:
         """``text`` in pieces of about ``slice_chars``, cut at white space."""
