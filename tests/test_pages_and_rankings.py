@@ -116,6 +116,16 @@ def test_expert_scores_of_two_who_answer_each_other_and_without_votes(spark):
     assert rows(experts.expert_ranking(make_forum(spark, users[:2]))) == [(1, 0, 0.5), (2, 0, 0.5)]
 
 
+def test_expert_scores_take_few_steps_when_all_change_alike(spark, monkeypatch):
+    written, materialize = [], experts.materialize
+    monkeypatch.setattr(experts, "materialize", lambda df, purpose: written.append(purpose) or materialize(df, purpose))
+    users, questions = [(i, "f", "l") for i in range(6)], [(i, "t", None, i) for i in range(6)]
+    replies = [(i, i, None, (i + 1) % 6, "b") for i in range(6)]  # each is answered by the next
+    got = rows(experts.expert_ranking(make_forum(spark, users, questions, replies)))
+    assert got == [(i, 1, pytest.approx(1 / 6, rel=1e-3)) for i in range(6)]
+    assert written.count("experts") <= 3
+
+
 def test_suggestions_find_hidden_likes_that_popularity_misses(spark):
     pick = random.Random(8)
     users = [(i, "f", "l") for i in range(1, 301)]
